@@ -231,3 +231,92 @@ def market_flow_corrected(spark: SparkSession, location: str) -> DataFrame:
     added = rep.listings_added_corrected(g.fact, g["memberships_distinct"], g.ctx)
     removed = rep.listings_removed_corrected(g.fact, g["memberships_distinct"], g.ctx)
     return rep.market_flow(g.fact, added, removed, g.ctx)
+
+
+# ---------------------------------------------------------------- checks, clusters, estimates
+
+def source_profile(spark: SparkSession, location: str) -> DataFrame:
+    from listingflow.operators.quality import source_profile as profile
+    return profile(read_sources(spark, location))
+
+
+def documented_invariants(spark: SparkSession, location: str) -> DataFrame:
+    from listingflow.operators.quality import documented_invariants as invariants
+    g = graph(spark, location)
+    return invariants(g.fact, g.status, g["distinct_pairs"])
+
+
+def merged_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+    from listingflow.operators.graph import merged_duplicate_groups as merge
+    return merge(graph(spark, location)["memberships_distinct"])
+
+
+def suggested_duplicate_clusters(spark: SparkSession, location: str) -> DataFrame:
+    from listingflow.operators.graph import suggested_duplicate_clusters as clusters
+    g = graph(spark, location)
+    return clusters(dup.unsettled_pairs(g.fact, g.memberships, g["distinct_pairs"]))
+
+
+def approx_distinct_codes_per_agency(spark: SparkSession, location: str) -> DataFrame:
+    from listingflow.operators.estimates import approx_distinct_codes_per_agency as estimate
+    return estimate(graph(spark, location).fact)
+
+
+def approx_price_quantiles_latest(spark: SparkSession, location: str) -> DataFrame:
+    from listingflow.operators.estimates import approx_price_quantiles_latest as estimate
+    return estimate(graph(spark, location)["unique_listings_latest"])
+
+
+def _trained(g: ModelGraph):
+    from listingflow.operators.matcher import train_matcher
+    return train_matcher(g.fact, g["memberships_distinct"],
+                         stg.canonical_verdicts(g["stage_distinct_verdicts"]))
+
+
+def duplicate_matcher_training(spark: SparkSession, location: str) -> DataFrame:
+    """Train the matcher; return its weights, intercept and held-out metrics as (term, value)."""
+    from listingflow.operators.matcher import matcher_summary
+    return matcher_summary(spark, _trained(graph(spark, location)))
+
+
+def duplicate_pair_scores(spark: SparkSession, location: str) -> DataFrame:
+    from listingflow.operators.matcher import score_pairs
+    g = graph(spark, location)
+    pairs = dup.unsettled_pairs(g.fact, g.memberships, g["distinct_pairs"])
+    return score_pairs(_trained(g), pairs, g.fact)
+
+
+# ---------------------------------------------------------------- publishing jobs
+
+def scratch_target(spark: SparkSession, name: str) -> str:
+    """A fresh folder for published output under the session's shared checkpoint folder."""
+    import uuid
+
+    from listingflow.plans.storage import require_checkpoint_dir
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def refresh_all(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    from listingflow.plans.refresh import refresh_all as refresh
+    return refresh(spark, location, target or scratch_target(spark, "published"), default_context())
+
+
+def run_report(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    from listingflow.plans.refresh import run_report as report
+    return report(spark, location, target or scratch_target(spark, "published"), default_context())
+
+
+def refresh_on_new_load(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    from listingflow.streaming.jobs import refresh_on_new_load as watch
+    return watch(spark, location, target or scratch_target(spark, "published"), default_context())
+
+
+def append_snapshot_dates(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    from listingflow.streaming.jobs import append_snapshot_dates as append
+    return append(spark, location, target or scratch_target(spark, "snapshots"), default_context())
+
+
+def upsert_snapshot_dates(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
+    from listingflow.plans.upsert import upsert_from_location
+    return upsert_from_location(spark, location, table or scratch_target(spark, "listing_snapshots"),
+                                default_context())

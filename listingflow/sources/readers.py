@@ -78,8 +78,26 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     return conformed
 
 
-def read_sources(spark: SparkSession, location: str) -> Sources:
-    return Sources(**{name: read_source(spark, location, name) for name in SOURCE_NAMES})
+class LazySources:
+    """The six sources under one location, each read (footer check included) on first use."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._location, self._frames = spark, location, {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = read_source(self._spark, self._location, name)
+        return self._frames[name]
+
+    def as_dict(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in SOURCE_NAMES}
+
+
+def read_sources(spark: SparkSession, location: str) -> LazySources:
+    """All six sources of ``location``; each is opened only when a model uses it."""
+    return LazySources(spark, location)
 
 
 def scan_scrape_sources(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame, DataFrame]:
