@@ -25,7 +25,16 @@ FACT_KEYS = ["property_code", "dlt_scrape_date", "_dlt_id", *AUDIT]
 
 
 def graph(spark: SparkSession, location: str, ctx: RunContext | None = None) -> ModelGraph:
-    return ModelGraph(read_sources(spark, location), ctx or default_context())
+    """The model graph over ``location``. When the session names a shared checkpoint folder,
+    the widely reused models are stored there once per job (see ``MATERIALIZED``)."""
+    from listingflow.plans.storage import checkpoint_dir
+
+    shared = checkpoint_dir(spark)
+    store = None
+    if shared:
+        import uuid
+        store = f"{shared.rstrip('/')}/tables-{uuid.uuid4().hex}"
+    return ModelGraph(read_sources(spark, location), ctx or default_context(), store=store)
 
 
 # ---------------------------------------------------------------- staging

@@ -58,13 +58,32 @@ MODEL_INPUTS = {
 }
 
 
+# Models that many others read. With a ``store`` folder they are computed once,
+# written as Parquet (the fact table partitioned by date) and read back, so a
+# job plans each of them once, and reads of the latest date prune partitions.
+MATERIALIZED = {
+    "listing_snapshots": "dlt_scrape_date",
+    "combine_memberships": None,
+    "duplicate_status": None,
+}
+
+
+def materialize(df: DataFrame, path: str, partition_by: str | None) -> DataFrame:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
 class ModelGraph:
     """Lazily built models over one set of sources and one run context."""
 
     def __init__(self, sources: Sources, ctx: RunContext,
-                 override: dict[str, DataFrame] | None = None):
+                 override: dict[str, DataFrame] | None = None, store: str | None = None):
         self.sources = sources
         self.ctx = ctx
+        self.store = store
         self._built: dict[str, DataFrame] = dict(override or {})
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "stage_listings": lambda: stg.stage_listings(sources.adverts, ctx),
@@ -99,7 +118,10 @@ class ModelGraph:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
-            self._built[name] = self._builders[name]()
+            df = self._builders[name]()
+            if self.store and name in MATERIALIZED:
+                df = materialize(df, f"{self.store.rstrip('/')}/{name}", MATERIALIZED[name])
+            self._built[name] = df
         return self._built[name]
 
     def replace(self, name: str, df: DataFrame) -> None:
