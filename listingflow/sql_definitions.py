@@ -415,3 +415,52 @@ def statements() -> dict[str, str]:
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[: -len("_SQL")].lower()] = value
     return out
+
+
+SOURCE_PROFILE_SQL = """
+SELECT 'adverts' AS source, count(*) AS rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM adverts)) AS repeated_rows,
+       count(*) FILTER (WHERE property_code IS NULL) AS null_keys,
+       (SELECT count(*) FROM adverts a WHERE NOT EXISTS
+          (SELECT 1 FROM result_pages p WHERE p._dlt_id = a._dlt_parent_id)) AS dangling_refs
+FROM adverts
+UNION ALL
+SELECT 'result_pages', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM result_pages)),
+       count(*) FILTER (WHERE _dlt_id IS NULL),
+       (SELECT count(*) FROM result_pages p WHERE NOT EXISTS
+          (SELECT 1 FROM scrape_loads l WHERE l.load_id = p._dlt_load_id))
+FROM result_pages
+UNION ALL
+SELECT 'scrape_loads', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM scrape_loads)),
+       count(*) FILTER (WHERE load_id IS NULL), 0
+FROM scrape_loads
+UNION ALL
+SELECT 'additional_duplicates', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM additional_duplicates)),
+       count(*) FILTER (WHERE property_code IS NULL OR duplicate_group_id IS NULL), 0
+FROM additional_duplicates
+UNION ALL
+SELECT 'upload_duplicates', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM upload_duplicates)),
+       count(*) FILTER (WHERE property_code IS NULL OR duplicate_group_id IS NULL), 0
+FROM upload_duplicates
+UNION ALL
+SELECT 'upload_distinct', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM upload_distinct)),
+       count(*) FILTER (WHERE property_code_1 IS NULL OR property_code_2 IS NULL), 0
+FROM upload_distinct
+"""
+
+DOCUMENTED_INVARIANTS_SQL = _with("""
+SELECT invariant, violations, violations = 0 AS holds FROM (
+  SELECT 'snapshot_code_date' AS invariant,
+         (SELECT count(*) FROM fact) - (SELECT count(*) FROM (SELECT DISTINCT dlt_scrape_date,
+                                        property_code FROM fact)) AS violations
+  UNION ALL
+  SELECT 'membership_id', (SELECT count(*) FROM status)
+         - (SELECT count(DISTINCT ID) FROM status)
+  UNION ALL
+  SELECT 'verdict_id', (SELECT count(*) FROM verdicts)
+         - (SELECT count(DISTINCT lower(sha256(property_code_1 || '_' || property_code_2))) FROM verdicts))""")
