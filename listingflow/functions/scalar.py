@@ -67,18 +67,38 @@ def default_if_null(c, value) -> Column:
     return F.coalesce(_col(c), F.lit(value))
 
 
+AUDIT_NAMES = ("dbt_loaded_at_utc", "dbt_job_id")
+
+
+def _sql_text(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def audit_expressions(ctx: RunContext) -> list[str]:
+    """The two audit columns as SQL expressions: the zone-less load stamp and the job id.
+
+    The stamp is a TIMESTAMP_NTZ literal, so no session time zone applies to it.
+    """
+    return [f"TIMESTAMP_NTZ {_sql_text(ctx.loaded_at.isoformat(sep=' '))} AS dbt_loaded_at_utc",
+            f"CAST({_sql_text(ctx.job_id)} AS STRING) AS dbt_job_id"]
+
+
 def audit_columns(ctx: RunContext) -> dict[str, Column]:
-    return {
-        # Built from text so that no time zone is applied to the zone-less stamp.
-        "dbt_loaded_at_utc": F.lit(ctx.loaded_at.isoformat(sep=" ")).cast(T.TimestampNTZType()),
-        "dbt_job_id": F.lit(ctx.job_id).cast("string"),
-    }
+    return {name: F.expr(e.rsplit(" AS ", 1)[0])
+            for name, e in zip(AUDIT_NAMES, audit_expressions(ctx))}
 
 
 def stamp_audit(df: DataFrame, ctx: RunContext) -> DataFrame:
-    """Replace (or add) the two audit columns, placed last."""
-    keep = [c for c in df.columns if c not in ("dbt_loaded_at_utc", "dbt_job_id")]
-    return df.select(*keep, *[v.alias(k) for k, v in audit_columns(ctx).items()])
+    """Replace (or add) the two audit columns, placed last.
+
+    Other columns are kept by ``*`` rather than listed one by one, so a wide
+    table costs the same few planner calls as a narrow one.
+    """
+    present = [c for c in df.columns if c in AUDIT_NAMES]
+    if present:
+        df = df.drop(*present)
+    return df.selectExpr("*", *audit_expressions(ctx))
 
 
 def latitude_band_deg(radius_km: float) -> float:

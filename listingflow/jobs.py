@@ -24,16 +24,11 @@ AUDIT = ["dbt_loaded_at_utc", "dbt_job_id"]
 FACT_KEYS = ["property_code", "dlt_scrape_date", "_dlt_id", *AUDIT]
 
 
-def graph(spark: SparkSession, location: str, ctx: RunContext | None = None) -> ModelGraph:
-    """The model graph over ``location``. When the session names a shared checkpoint folder,
-    the widely reused models are stored there once per job (see ``MATERIALIZED``)."""
-    from listingflow.plans.storage import checkpoint_dir
-
-    shared = checkpoint_dir(spark)
-    store = None
-    if shared:
-        import uuid
-        store = f"{shared.rstrip('/')}/tables-{uuid.uuid4().hex}"
+def graph(spark: SparkSession, location: str, ctx: RunContext | None = None,
+          store: str | None = None) -> ModelGraph:
+    """The model graph over ``location``, built lazily so that Catalyst prunes every job to
+    the columns it needs. With ``store`` (a folder on shared storage) the widely reused
+    models are written there once and read back (see ``MATERIALIZED``)."""
     return ModelGraph(read_sources(spark, location), ctx or default_context(), store=store)
 
 

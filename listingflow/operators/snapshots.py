@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingflow.context import RunContext
-from listingflow.functions.scalar import key_to_string, scrape_date, stamp_audit
+from listingflow.functions.scalar import AUDIT_NAMES, key_to_string, scrape_date, stamp_audit
 from listingflow.schemas import ADVERT_COLUMNS
 
 DATE = "dlt_scrape_date"
@@ -19,28 +19,24 @@ CODE = "property_code"
 SIGHTING_COLUMNS = [CODE, DATE, "price", "size", "rooms", "bathrooms", "price_by_area"]
 
 
-def dated_pages(pages: DataFrame, loads: DataFrame) -> DataFrame:
-    """(page id, load id, load status, scrape date) for each page row whose load has a commit time.
-
-    Loads are one row per scrape run, so this join is small; Spark's adaptive
-    planner broadcasts the load side when its measured size allows.
-    """
-    dated_loads = (loads
-                   .where(F.col("inserted_at").isNotNull())
-                   .select(F.col("load_id"), F.col("status").alias("load_status"),
-                           scrape_date("inserted_at").alias(DATE)))
-    return (pages.select(F.col("_dlt_id").alias("_page_id"), "_dlt_load_id")
-            .join(dated_loads, F.col("_dlt_load_id") == F.col("load_id"), "inner")
-            .drop("load_id"))
+def _dated_loads(loads: DataFrame) -> DataFrame:
+    """(load id, load status, scrape date) of each load with a commit time."""
+    return (loads.where(F.col("inserted_at").isNotNull())
+            .select(F.col("load_id"), F.col("status").alias("load_status"),
+                    scrape_date("inserted_at").alias(DATE)))
 
 
 def dated_advert_rows(adverts: DataFrame, pages: DataFrame, loads: DataFrame) -> DataFrame:
     """Every advert row linked to a page and a dated load, before per-date de-duplication.
 
-    A bag: a replayed advert or page row gives repeated output rows.
+    A bag: a replayed advert or page row gives repeated output rows. Adverts
+    meet pages first and loads last: the load table holds one row per scrape
+    run, so the last join stays a small build side whatever the data volume.
     """
-    return (adverts.select("_dlt_id", key_to_string(CODE).alias(CODE), "_dlt_parent_id")
-            .join(dated_pages(pages, loads), F.col("_dlt_parent_id") == F.col("_page_id"), "inner")
+    linked = (adverts.select("_dlt_id", key_to_string(CODE).alias(CODE), "_dlt_parent_id")
+              .join(pages.select(F.col("_dlt_id").alias("_page_id"), "_dlt_load_id"),
+                    F.col("_dlt_parent_id") == F.col("_page_id"), "inner"))
+    return (linked.join(_dated_loads(loads), F.col("_dlt_load_id") == F.col("load_id"), "inner")
             .select("_dlt_id", CODE, "_dlt_load_id", "load_status", DATE))
 
 
@@ -57,17 +53,22 @@ def listing_snapshots(staged_listings: DataFrame, staged_pages: DataFrame, stage
     a hot key (the NULL code) does not grow a task.
     """
     loads = staged_loads.where(F.col(DATE).isNotNull()).select("load_id", DATE)
+    # Page copies share their _dlt_id and are identical, so the distinct
+    # (page, load) rows are one row per page: a hash aggregate with a
+    # map-side combine, no per-group buffers.
     pages = (staged_pages.select(F.col("_dlt_id").alias("_page_id"), "_dlt_load_id")
-             .join(loads, F.col("_dlt_load_id") == F.col("load_id"), "inner")
-             .select("_page_id", DATE)
-             .dropDuplicates(["_page_id"]))
-    linked = (staged_listings.select(*ADVERT_COLUMNS)
+             .distinct())
+    listings = staged_listings.drop(*AUDIT_NAMES)
+    if listings.columns != ADVERT_COLUMNS:
+        listings = listings.select(*ADVERT_COLUMNS)
+    linked = (listings
               .join(pages, F.col("_dlt_parent_id") == F.col("_page_id"), "inner")
-              .drop("_page_id"))
+              .join(loads, F.col("_dlt_load_id") == F.col("load_id"), "inner")
+              .drop("_page_id", "_dlt_load_id", "load_id"))
     first = Window.partitionBy(DATE, CODE).orderBy(F.col("_dlt_id").asc())
     fact = (linked.withColumn("_rank", F.row_number().over(first))
             .where(F.col("_rank") == 1)
-            .select(*ADVERT_COLUMNS, DATE))
+            .drop("_rank"))
     return stamp_audit(fact, ctx)
 
 

@@ -22,14 +22,16 @@ def stage_listings(adverts: DataFrame, ctx: RunContext) -> DataFrame:
 
     A bag: repeated input rows stay repeated and nothing is filtered.
     """
-    cols = [key_to_string("property_code").alias("property_code") if c == "property_code" else F.col(c)
-            for c in ADVERT_COLUMNS]
-    return stamp_audit(adverts.select(*cols), ctx)
+    if adverts.columns != ADVERT_COLUMNS:
+        adverts = adverts.select(*ADVERT_COLUMNS)
+    return stamp_audit(adverts.withColumn("property_code", key_to_string("property_code")), ctx)
 
 
 def stage_pages(pages: DataFrame, ctx: RunContext) -> DataFrame:
     """The 13 result-page columns unchanged, then audit columns."""
-    return stamp_audit(pages.select(*PAGE_COLUMNS), ctx)
+    if pages.columns != PAGE_COLUMNS:
+        pages = pages.select(*PAGE_COLUMNS)
+    return stamp_audit(pages, ctx)
 
 
 def stage_loads(loads: DataFrame, ctx: RunContext) -> DataFrame:

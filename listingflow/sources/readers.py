@@ -72,10 +72,10 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     path = source_path(location, name)
     physical = spark.read.parquet(path)
     declared: T.StructType = SOURCE_SCHEMAS[name]
-    conformed = conform(physical, name)
-    if all(physical.schema[f.name].dataType == f.dataType for f in declared.fields):
+    types = {f.name: f.dataType for f in physical.schema.fields}
+    if all(types.get(f.name) == f.dataType for f in declared.fields):
         return spark.read.schema(declared).parquet(path)
-    return conformed
+    return conform(physical, name)
 
 
 class LazySources:
