@@ -92,11 +92,13 @@ def undated_advert_rows(spark: SparkSession, location: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    return snap.latest_snapshot(graph(spark, location).fact).select(*FACT_KEYS)
+    g = graph(spark, location)
+    return snap.latest_snapshot(g.fact, g.dates).select(*FACT_KEYS)
 
 
 def snapshot_bounds(spark: SparkSession, location: str) -> DataFrame:
-    return snap.snapshot_bounds(graph(spark, location).fact)
+    g = graph(spark, location)
+    return snap.snapshot_bounds(g.fact, g.dates)
 
 
 def listings_per_date(spark: SparkSession, location: str) -> DataFrame:
@@ -104,7 +106,8 @@ def listings_per_date(spark: SparkSession, location: str) -> DataFrame:
 
 
 def listing_lifespans(spark: SparkSession, location: str) -> DataFrame:
-    return snap.listing_lifespans(graph(spark, location).fact)
+    g = graph(spark, location)
+    return snap.listing_lifespans(g.fact, g.dates)
 
 
 def first_sightings(spark: SparkSession, location: str) -> DataFrame:
@@ -127,12 +130,13 @@ def duplicate_status(spark: SparkSession, location: str) -> DataFrame:
 
 
 def candidate_pairs(spark: SparkSession, location: str) -> DataFrame:
-    return dup.candidate_pairs(graph(spark, location).fact)
+    g = graph(spark, location)
+    return dup.candidate_pairs(g.fact, dates=g.dates)
 
 
 def unsettled_pairs(spark: SparkSession, location: str) -> DataFrame:
     g = graph(spark, location)
-    return dup.unsettled_pairs(g.fact, g.memberships, g["distinct_pairs"])
+    return dup.unsettled_pairs(g.fact, g.memberships, g["distinct_pairs"], dates=g.dates)
 
 
 def review_queue(spark: SparkSession, location: str) -> DataFrame:
@@ -141,7 +145,7 @@ def review_queue(spark: SparkSession, location: str) -> DataFrame:
 
 def review_queue_sorted(spark: SparkSession, location: str) -> DataFrame:
     g = graph(spark, location)
-    return dup.review_queue_sorted(g["review_queue"], g.fact)
+    return dup.review_queue_sorted(g["review_queue"], g.fact, g.dates)
 
 
 def never_scraped_members(spark: SparkSession, location: str) -> DataFrame:
@@ -215,26 +219,26 @@ def inventory_size_per_date(spark: SparkSession, location: str) -> DataFrame:
 
 def unique_listings_latest_corrected(spark: SparkSession, location: str) -> DataFrame:
     g = graph(spark, location)
-    return rep.unique_listings_latest_corrected(g.fact, g["memberships_distinct"], g.ctx).select(
+    return rep.unique_listings_latest_corrected(g.fact, g["memberships_distinct"], g.ctx, g.dates).select(
         "property_code", "dlt_scrape_date", "_dlt_id", "duplicate_group_id", "live_listings",
         "all_time_listings", *AUDIT)
 
 
 def listings_added_corrected(spark: SparkSession, location: str) -> DataFrame:
     g = graph(spark, location)
-    return rep.listings_added_corrected(g.fact, g["memberships_distinct"], g.ctx)
+    return rep.listings_added_corrected(g.fact, g["memberships_distinct"], g.ctx, g.dates)
 
 
 def listings_removed_corrected(spark: SparkSession, location: str) -> DataFrame:
     g = graph(spark, location)
-    return rep.listings_removed_corrected(g.fact, g["memberships_distinct"], g.ctx)
+    return rep.listings_removed_corrected(g.fact, g["memberships_distinct"], g.ctx, g.dates)
 
 
 def market_flow_corrected(spark: SparkSession, location: str) -> DataFrame:
     g = graph(spark, location)
-    added = rep.listings_added_corrected(g.fact, g["memberships_distinct"], g.ctx)
-    removed = rep.listings_removed_corrected(g.fact, g["memberships_distinct"], g.ctx)
-    return rep.market_flow(g.fact, added, removed, g.ctx)
+    added = rep.listings_added_corrected(g.fact, g["memberships_distinct"], g.ctx, g.dates)
+    removed = rep.listings_removed_corrected(g.fact, g["memberships_distinct"], g.ctx, g.dates)
+    return rep.market_flow(g.fact, added, removed, g.ctx, g.dates)
 
 
 # ---------------------------------------------------------------- checks, clusters, estimates
@@ -258,7 +262,7 @@ def merged_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
 def suggested_duplicate_clusters(spark: SparkSession, location: str) -> DataFrame:
     from listingflow.operators.graph import suggested_duplicate_clusters as clusters
     g = graph(spark, location)
-    return clusters(dup.unsettled_pairs(g.fact, g.memberships, g["distinct_pairs"]))
+    return clusters(dup.unsettled_pairs(g.fact, g.memberships, g["distinct_pairs"], dates=g.dates))
 
 
 def approx_distinct_codes_per_agency(spark: SparkSession, location: str) -> DataFrame:
@@ -286,7 +290,7 @@ def duplicate_matcher_training(spark: SparkSession, location: str) -> DataFrame:
 def duplicate_pair_scores(spark: SparkSession, location: str) -> DataFrame:
     from listingflow.operators.matcher import score_pairs
     g = graph(spark, location)
-    pairs = dup.unsettled_pairs(g.fact, g.memberships, g["distinct_pairs"])
+    pairs = dup.unsettled_pairs(g.fact, g.memberships, g["distinct_pairs"], dates=g.dates)
     return score_pairs(_trained(g), pairs, g.fact)
 
 

@@ -21,7 +21,8 @@ GROUP = "duplicate_group_id"
 AGENCY = "contact_info__microsite_short_name"
 
 
-def duplicate_status(memberships: DataFrame, fact: DataFrame, ctx: RunContext) -> DataFrame:
+def duplicate_status(memberships: DataFrame, fact: DataFrame, ctx: RunContext,
+                     dates: DataFrame | None = None) -> DataFrame:
     """Each membership row with its advert's live flag and first and last scrape dates.
 
     Live means present on the table-wide latest date, which is the same as
@@ -31,7 +32,7 @@ def duplicate_status(memberships: DataFrame, fact: DataFrame, ctx: RunContext) -
     """
     spans = (code_lifespans(fact.where(F.col(CODE).isNotNull()))
              .select(F.col(CODE).alias("_code"), "first_scrape_date", "latest_scrape_date"))
-    latest = max_date(fact)
+    latest = max_date(fact, dates)
     joined = memberships.join(spans, memberships[CODE] == spans["_code"], "left")
     return stamp_audit(joined.select(
         "ID",
@@ -74,7 +75,7 @@ def _cell(lon, count):
     return F.pmod(F.floor((lon + F.lit(180.0)) / (F.lit(360.0) / count)).cast("long"), count)
 
 
-def candidate_pairs(fact: DataFrame, radius_km: float = 1.0) -> DataFrame:
+def candidate_pairs(fact: DataFrame, radius_km: float = 1.0, dates: DataFrame | None = None) -> DataFrame:
     """Latest-date pairs matching the duplicate rule, each unordered pair once.
 
     Rule: equal non-NULL price, different agency (NULL read as '-'), and
@@ -90,7 +91,7 @@ def candidate_pairs(fact: DataFrame, radius_km: float = 1.0) -> DataFrame:
     split by location and no key grows with the whole market.
     """
     band_deg = latitude_band_deg(radius_km)
-    latest = (latest_snapshot(fact)
+    latest = (latest_snapshot(fact, dates)
               .where(F.col(CODE).isNotNull() & F.col("price").isNotNull()
                      & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
               .select(CODE, "price", "latitude", "longitude",
@@ -157,9 +158,9 @@ def settle_pairs(pairs: DataFrame, verdicts: DataFrame, memberships: DataFrame)
 
 
 def unsettled_pairs(fact: DataFrame, memberships: DataFrame, verdicts: DataFrame,
-                    radius_km: float = 1.0) -> DataFrame:
+                    radius_km: float = 1.0, dates: DataFrame | None = None) -> DataFrame:
     """Candidate pairs that no verdict and no shared group has settled."""
-    cands = candidate_pairs(fact, radius_km).select("first_duplicate", "second_duplicate")
+    cands = candidate_pairs(fact, radius_km, dates).select("first_duplicate", "second_duplicate")
     return settle_pairs(cands, verdicts, memberships)
 
 
@@ -194,21 +195,22 @@ def thin_review_pairs(rows: DataFrame) -> DataFrame:
 
 
 def review_queue_rows(fact: DataFrame, memberships: DataFrame, verdicts: DataFrame,
-                      radius_km: float = 1.0) -> DataFrame:
+                      radius_km: float = 1.0, dates: DataFrame | None = None) -> DataFrame:
     return thin_review_pairs(_attach_groups(
-        unsettled_pairs(fact, memberships, verdicts, radius_km), memberships))
+        unsettled_pairs(fact, memberships, verdicts, radius_km, dates), memberships))
 
 
-def review_queue(fact: DataFrame, memberships: DataFrame, verdicts: DataFrame, ctx: RunContext) -> DataFrame:
+def review_queue(fact: DataFrame, memberships: DataFrame, verdicts: DataFrame, ctx: RunContext,
+                 dates: DataFrame | None = None) -> DataFrame:
     """Unsettled latest-date pairs that look like one home, thinned per group, for review."""
-    return stamp_audit(review_queue_rows(fact, memberships, verdicts, ctx.radius_km), ctx)
+    return stamp_audit(review_queue_rows(fact, memberships, verdicts, ctx.radius_km, dates), ctx)
 
 
-def review_queue_sorted(queue: DataFrame, fact: DataFrame) -> DataFrame:
+def review_queue_sorted(queue: DataFrame, fact: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """The review queue numbered in display order: first advert's size, rooms, bathrooms, then keys."""
     from listingflow.operators.ordering import with_positions
 
-    latest = latest_snapshot(fact).where(F.col(CODE).isNotNull()).select(
+    latest = latest_snapshot(fact, dates).where(F.col(CODE).isNotNull()).select(
         F.col(CODE).alias("first_duplicate"), F.col("size").alias("first_size"),
         F.col("rooms").alias("first_rooms"), F.col("bathrooms").alias("first_bathrooms"))
     rows = queue.select("first_duplicate", "second_duplicate", "first_duplicate_group_id",

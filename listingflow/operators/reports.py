@@ -101,7 +101,8 @@ def group_first_seen(status: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- latest inventory
 
-def unique_listings_latest(fact: DataFrame, status: DataFrame, ctx: RunContext) -> DataFrame:
+def unique_listings_latest(fact: DataFrame, status: DataFrame, ctx: RunContext,
+                           dates: DataFrame | None = None) -> DataFrame:
     """Latest-date inventory keeping each group's all-time largest code, with counts.
 
     Follows the published definition: the representative is the largest code
@@ -124,7 +125,7 @@ def unique_listings_latest(fact: DataFrame, status: DataFrame, ctx: RunContext)
     removed = (status.where(F.col(SCODE).isNotNull()).select(F.col(SCODE).alias("_r")).distinct()
                .join(leaders, F.col("_r") == F.col("_leader"), "left_anti")
                .where(removal_on))
-    latest = latest_snapshot(fact)
+    latest = latest_snapshot(fact, dates)
     kept = latest.join(removed, latest[CODE] == removed["_r"], "left_anti")
     # A NULL code passes NOT IN only when the removal list is empty.
     nothing_removed = removed.agg(F.count(F.lit(1)) == 0).scalar()
@@ -147,7 +148,8 @@ def _events_with_groups(events: DataFrame, status: DataFrame) -> DataFrame:
     return events.join(s, events[CODE] == s["_s_code"], "left").drop("_s_code")
 
 
-def listings_added(fact: DataFrame, status: DataFrame, ctx: RunContext) -> DataFrame:
+def listings_added(fact: DataFrame, status: DataFrame, ctx: RunContext,
+                   dates: DataFrame | None = None) -> DataFrame:
     """Adverts first seen after the baseline, with the whole-group rule and a lookup link.
 
     A grouped addition is reported only when every membership row of its
@@ -155,7 +157,7 @@ def listings_added(fact: DataFrame, status: DataFrame, ctx: RunContext) -> DataF
     date; tied members each get a row. ``duplicate_adverts_added_count`` is
     the group's number of joined addition rows (0 for ungrouped adverts).
     """
-    adds = (first_sighting_rows(fact).where(F.col(DATE) != min_date(fact))
+    adds = (first_sighting_rows(fact).where(F.col(DATE) != min_date(fact, dates))
             .select(*EVENT_COLUMNS))
     joined = _events_with_groups(adds, status)
     k = joined.where(F.col(GROUP).isNotNull()).groupBy(GROUP).agg(F.count(F.lit(1)).alias("_k"))
@@ -171,14 +173,15 @@ def listings_added(fact: DataFrame, status: DataFrame, ctx: RunContext) -> DataF
                       lookup_link(CODE, ctx.url_prefix).alias("lookup_link")).distinct()
 
 
-def listings_removed(fact: DataFrame, status: DataFrame, ctx: RunContext) -> DataFrame:
+def listings_removed(fact: DataFrame, status: DataFrame, ctx: RunContext,
+                     dates: DataFrame | None = None) -> DataFrame:
     """Adverts last seen before the latest date, with the published whole-group rule.
 
     As published, a grouped removal needs every membership row of the group
     to be a removal and this advert's last date to equal the group's *first*
     date, and each such row is repeated once per joined row of its group.
     """
-    rems = (last_sighting_rows(fact).where(F.col(DATE) != max_date(fact))
+    rems = (last_sighting_rows(fact).where(F.col(DATE) != max_date(fact, dates))
             .select(*EVENT_COLUMNS))
     joined = _events_with_groups(rems, status)
     k = joined.where(F.col(GROUP).isNotNull()).groupBy(GROUP).agg(F.count(F.lit(1)).alias("_k"))
@@ -192,11 +195,12 @@ def listings_removed(fact: DataFrame, status: DataFrame, ctx: RunContext) -> Dat
         *EVENT_COLUMNS, "dbt_loaded_at_utc", "dbt_job_id", GROUP)
 
 
-def market_flow(fact: DataFrame, added: DataFrame, removed: DataFrame, ctx: RunContext) -> DataFrame:
+def market_flow(fact: DataFrame, added: DataFrame, removed: DataFrame, ctx: RunContext,
+                dates: DataFrame | None = None) -> DataFrame:
     """Rows added and removed per observed date, zero-filled, newest date first."""
     a = added.groupBy(DATE).agg(F.count(F.lit(1)).alias("properties_added"))
     r = removed.groupBy(DATE).agg(F.count(F.lit(1)).alias("properties_removed"))
-    flow = (observed_dates(fact).join(a, DATE, "left").join(r, DATE, "left")
+    flow = (observed_dates(fact, dates).join(a, DATE, "left").join(r, DATE, "left")
             .select(DATE,
                     F.coalesce(F.col("properties_added"), F.lit(0)).cast("long").alias("properties_added"),
                     F.coalesce(F.col("properties_removed"), F.lit(0)).cast("long").alias("properties_removed")))
@@ -221,10 +225,10 @@ def _member_spans(fact: DataFrame, distinct_members: DataFrame) -> DataFrame:
 
 
 def unique_listings_latest_corrected(fact: DataFrame, distinct_members: DataFrame,
-                                     ctx: RunContext) -> DataFrame:
+                                     ctx: RunContext, dates: DataFrame | None = None) -> DataFrame:
     """Ungrouped latest adverts, plus each live group's largest live code; counts joined by group."""
-    latest = latest_snapshot(fact)
-    last = max_date(fact)
+    latest = latest_snapshot(fact, dates)
+    last = max_date(fact, dates)
     grouped_codes = distinct_members.select(F.col(CODE).alias("_g_code")).distinct()
     ungrouped = (latest.join(grouped_codes, latest[CODE] == grouped_codes["_g_code"], "left_anti")
                  .withColumn(GROUP, F.lit("-"))
@@ -242,9 +246,10 @@ def unique_listings_latest_corrected(fact: DataFrame, distinct_members: DataFram
     return stamp_audit(ungrouped.select(*out_cols).unionByName(grouped.select(*out_cols)), ctx)
 
 
-def listings_added_corrected(fact: DataFrame, distinct_members: DataFrame, ctx: RunContext) -> DataFrame:
+def listings_added_corrected(fact: DataFrame, distinct_members: DataFrame, ctx: RunContext,
+                             dates: DataFrame | None = None) -> DataFrame:
     """One row per new ungrouped advert and one per group, on the group's first date unless baseline."""
-    base = min_date(fact)
+    base = min_date(fact, dates)
     grouped_codes = distinct_members.select(F.col(CODE).alias("_g_code")).distinct()
     firsts = first_sighting_rows(fact).select(*EVENT_COLUMNS)
     ungrouped = (firsts.join(grouped_codes, firsts[CODE] == grouped_codes["_g_code"], "left_anti")
@@ -263,9 +268,10 @@ def listings_added_corrected(fact: DataFrame, distinct_members: DataFrame, ctx:
                       lookup_link(CODE, ctx.url_prefix).alias("lookup_link"))
 
 
-def listings_removed_corrected(fact: DataFrame, distinct_members: DataFrame, ctx: RunContext) -> DataFrame:
+def listings_removed_corrected(fact: DataFrame, distinct_members: DataFrame, ctx: RunContext,
+                               dates: DataFrame | None = None) -> DataFrame:
     """One row per gone ungrouped advert and one per group with no live member, on its last date."""
-    last = max_date(fact)
+    last = max_date(fact, dates)
     grouped_codes = distinct_members.select(F.col(CODE).alias("_g_code")).distinct()
     lasts = last_sighting_rows(fact).select(*EVENT_COLUMNS)
     ungrouped = (lasts.join(grouped_codes, lasts[CODE] == grouped_codes["_g_code"], "left_anti")

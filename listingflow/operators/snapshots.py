@@ -95,29 +95,64 @@ def undated_advert_rows(adverts: DataFrame, pages: DataFrame, loads: DataFrame)
             .select("_dlt_id", CODE, "_dlt_parent_id", "reason"))
 
 
-def max_date(fact: DataFrame) -> Column:
-    """The latest scrape date as a scalar subquery (evaluated once, no join)."""
-    return fact.agg(F.max(DATE)).scalar()
+def scrape_dates(staged_listings: DataFrame, staged_pages: DataFrame,
+                 staged_loads: DataFrame) -> DataFrame:
+    """The fact table's observed dates, one row each, found without de-duplicating adverts.
+
+    The per-date top-1 of ``listing_snapshots`` keeps at least one row of
+    every date, so the fact dates are the dates of the advert rows that link
+    to a page and a dated load. Here the adverts contribute only their page
+    id, both joins have small build sides (distinct pages, loads), and the
+    distinct dates are combined within each task before the shuffle: the
+    advert rows themselves are never shuffled. Date bounds taken from this
+    table (latest date, baseline) therefore cost a scan, not a sort of the
+    whole fact table.
+    """
+    loads = staged_loads.where(F.col(DATE).isNotNull()).select("load_id", DATE)
+    pages = (staged_pages.select(F.col("_dlt_id").alias("_page_id"), "_dlt_load_id")
+             .distinct())
+    return (staged_listings.select("_dlt_parent_id")
+            .join(pages, F.col("_dlt_parent_id") == F.col("_page_id"), "inner")
+            .join(loads, F.col("_dlt_load_id") == F.col("load_id"), "inner")
+            .select(DATE).distinct())
+
+
+def _dates_of(fact: DataFrame, dates: DataFrame | None) -> DataFrame:
+    return dates if dates is not None else fact.select(DATE)
 
 
-def min_date(fact: DataFrame) -> Column:
+def max_date(fact: DataFrame, dates: DataFrame | None = None) -> Column:
+    """The latest scrape date as a scalar subquery (evaluated once, no join).
+
+    ``dates``, when given, is the fact table's date list (``scrape_dates``),
+    which answers the bound without recomputing the fact table.
+    """
+    return _dates_of(fact, dates).agg(F.max(DATE)).scalar()
+
+
+def min_date(fact: DataFrame, dates: DataFrame | None = None) -> Column:
     """The baseline scrape date as a scalar subquery."""
-    return fact.agg(F.min(DATE)).scalar()
+    return _dates_of(fact, dates).agg(F.min(DATE)).scalar()
+
 
+def latest_snapshot(fact: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Fact rows on the table-wide latest date: the market as last seen.
 
-def latest_snapshot(fact: DataFrame) -> DataFrame:
-    """Fact rows on the table-wide latest date: the market as last seen."""
-    return fact.where(F.col(DATE) == max_date(fact))
+    The date condition is pushed through the per-date top-1 and the joins to
+    the load table, so only the latest date's rows are de-duplicated.
+    """
+    return fact.where(F.col(DATE) == max_date(fact, dates))
 
 
-def snapshot_bounds(fact: DataFrame) -> DataFrame:
+def snapshot_bounds(fact: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Baseline date, latest date and number of observed dates (one row)."""
-    return fact.agg(F.min(DATE).alias("baseline_date"), F.max(DATE).alias("latest_date"),
-                    F.count_distinct(F.col(DATE)).alias("dates"))
+    return _dates_of(fact, dates).agg(F.min(DATE).alias("baseline_date"),
+                                      F.max(DATE).alias("latest_date"),
+                                      F.count_distinct(F.col(DATE)).alias("dates"))
 
 
-def observed_dates(fact: DataFrame) -> DataFrame:
-    return fact.select(DATE).distinct()
+def observed_dates(fact: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    return _dates_of(fact, dates).distinct()
 
 
 def listings_per_date(fact: DataFrame) -> DataFrame:
@@ -132,24 +167,24 @@ def code_lifespans(fact: DataFrame) -> DataFrame:
                                   F.count(F.lit(1)).alias("dates_seen"))
 
 
-def date_index(fact: DataFrame) -> DataFrame:
+def date_index(fact: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Observed dates numbered 0, 1, ... in order.
 
     There is one row per scrape date, so the unpartitioned window sorts a
     small table (one row per day of history).
     """
-    return observed_dates(fact).withColumn(
+    return observed_dates(fact, dates).withColumn(
         "_idx", F.row_number().over(Window.orderBy(DATE)) - 1)
 
 
-def listing_lifespans(fact: DataFrame) -> DataFrame:
+def listing_lifespans(fact: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Per code: first and last dates, dates seen, and observed dates skipped in between.
 
     The number of observed dates within the bounds is the difference of the
     two dates' positions in the ordered date list, so no per-date expansion
     is needed.
     """
-    idx = date_index(fact)
+    idx = date_index(fact, dates)
     first_idx = idx.select(F.col(DATE).alias("first_scrape_date"), F.col("_idx").alias("_i0"))
     last_idx = idx.select(F.col(DATE).alias("latest_scrape_date"), F.col("_idx").alias("_i1"))
     spans = code_lifespans(fact)

@@ -85,6 +85,7 @@ class ModelGraph:
         self.ctx = ctx
         self.store = store
         self._built: dict[str, DataFrame] = dict(override or {})
+        self._replaced: set[str] = set(self._built)
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "stage_listings": lambda: stg.stage_listings(sources.adverts, ctx),
             "stage_result_pages": lambda: stg.stage_pages(sources.result_pages, ctx),
@@ -99,21 +100,24 @@ class ModelGraph:
                 self["stage_listings"], self["stage_result_pages"], self["stage_scrape_loads"], ctx),
             "distinct_pairs": lambda: stg.distinct_pairs(self["stage_distinct_verdicts"], ctx),
             "duplicate_status": lambda: dup.duplicate_status(
-                self["combine_memberships"], self["listing_snapshots"], ctx),
+                self["combine_memberships"], self["listing_snapshots"], ctx, dates=self.dates),
             "review_queue": lambda: dup.review_queue(
-                self["listing_snapshots"], self["combine_memberships"], self["distinct_pairs"], ctx),
+                self["listing_snapshots"], self["combine_memberships"], self["distinct_pairs"], ctx,
+                dates=self.dates),
             "unique_listings_daily": lambda: rep.unique_listings_daily(
                 self["listing_snapshots"], self["duplicate_status"], ctx),
             "unique_listings_latest": lambda: rep.unique_listings_latest(
-                self["listing_snapshots"], self["duplicate_status"], ctx),
+                self["listing_snapshots"], self["duplicate_status"], ctx, dates=self.dates),
             "listings_added": lambda: rep.listings_added(
-                self["listing_snapshots"], self["duplicate_status"], ctx),
+                self["listing_snapshots"], self["duplicate_status"], ctx, dates=self.dates),
             "listings_removed": lambda: rep.listings_removed(
-                self["listing_snapshots"], self["duplicate_status"], ctx),
+                self["listing_snapshots"], self["duplicate_status"], ctx, dates=self.dates),
             "market_flow": lambda: rep.market_flow(
-                self["listing_snapshots"], self["listings_added"], self["listings_removed"], ctx),
+                self["listing_snapshots"], self["listings_added"], self["listings_removed"], ctx,
+                dates=self.dates),
             # Unpublished helpers shared by several queries.
             "memberships_distinct": lambda: stg.memberships_distinct(self["combine_memberships"]),
+            "scrape_dates": self._scrape_dates,
         }
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -127,6 +131,22 @@ class ModelGraph:
     def replace(self, name: str, df: DataFrame) -> None:
         """Use ``df`` (typically the published table read back) for ``name`` from now on."""
         self._built[name] = df
+        self._replaced.add(name)
+        if name == "listing_snapshots":
+            self._built.pop("scrape_dates", None)
+
+    def _scrape_dates(self) -> DataFrame:
+        """The fact table's dates: from the sources while the fact table is a plan, from its
+        date column once a stored table stands in for it (a partition column, so only
+        folder names are read)."""
+        if "listing_snapshots" in self._replaced:
+            return self["listing_snapshots"].select(snap.DATE).distinct()
+        return snap.scrape_dates(self["stage_listings"], self["stage_result_pages"],
+                                 self["stage_scrape_loads"])
+
+    @property
+    def dates(self) -> DataFrame:
+        return self["scrape_dates"]
 
     @property
     def fact(self) -> DataFrame:
