@@ -118,6 +118,10 @@ def last_sightings(spark: SparkSession, location: str) -> DataFrame:
     return snap.last_sightings(graph(spark, location).fact)
 
 
+def price_changes(spark: SparkSession, location: str) -> DataFrame:
+    return snap.price_changes(graph(spark, location).fact)
+
+
 def load_coverage(spark: SparkSession, location: str) -> DataFrame:
     s = read_sources(spark, location)
     return snap.load_coverage(s.adverts, s.result_pages, s.scrape_loads)

@@ -222,6 +222,31 @@ def last_sightings(fact: DataFrame) -> DataFrame:
     return last_sighting_rows(fact).select(*SIGHTING_COLUMNS)
 
 
+def price_changes(fact: DataFrame) -> DataFrame:
+    """Each change of an advert's asking price between consecutive priced sightings.
+
+    Sightings without a price are skipped, so a price that goes 100, NULL, 90
+    shows one change, 100 to 90. One row per non-NULL code and date whose
+    price differs from the code's previous priced sighting: the previous
+    date and price, the new price, the change and the change as a percentage
+    of the previous price (NULL when that was 0). The window is partitioned
+    by code, and a code holds at most one fact row per observed date, so no
+    partition grows with the data volume.
+    """
+    w = Window.partitionBy(CODE).orderBy(DATE)
+    priced = (fact.where(F.col(CODE).isNotNull() & F.col("price").isNotNull())
+              .select(CODE, DATE, "price")
+              .withColumn("previous_date", F.lag(DATE).over(w))
+              .withColumn("previous_price", F.lag("price").over(w)))
+    change = F.col("price") - F.col("previous_price")
+    return (priced.where(F.col("previous_price").isNotNull()
+                         & (F.col("price") != F.col("previous_price")))
+            .select(CODE, DATE, "previous_date", "previous_price", "price",
+                    change.alias("price_change"),
+                    F.when(F.col("previous_price") != 0,
+                           change / F.col("previous_price") * 100).alias("price_change_pct")))
+
+
 def load_coverage(adverts: DataFrame, pages: DataFrame, loads: DataFrame) -> DataFrame:
     """Per load id known to the load table or named by a page: status, date, pages and advert rows.
 

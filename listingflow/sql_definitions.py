@@ -268,6 +268,18 @@ LAST_SIGHTINGS_SQL = _with("""
 SELECT f.property_code, f.dlt_scrape_date, f.price, f.size, f.rooms, f.bathrooms, f.price_by_area
 FROM fact f JOIN spans s ON f.property_code = s.property_code AND f.dlt_scrape_date = s.latest_scrape_date""")
 
+PRICE_CHANGES_SQL = _with("""
+SELECT property_code, dlt_scrape_date, previous_date, previous_price, price,
+       price - previous_price AS price_change,
+       CASE WHEN previous_price <> 0 THEN (price - previous_price) / previous_price * 100 END
+         AS price_change_pct
+FROM (SELECT property_code, dlt_scrape_date, price,
+             lag(dlt_scrape_date) OVER (PARTITION BY property_code ORDER BY dlt_scrape_date)
+               AS previous_date,
+             lag(price) OVER (PARTITION BY property_code ORDER BY dlt_scrape_date) AS previous_price
+      FROM fact WHERE property_code IS NOT NULL AND price IS NOT NULL) s
+WHERE previous_price IS NOT NULL AND price <> previous_price""")
+
 LOAD_COVERAGE_SQL = f"""
 WITH ids AS (SELECT load_id FROM scrape_loads UNION SELECT _dlt_load_id FROM result_pages)
 SELECT ids.load_id, l.load_id IS NOT NULL AS in_load_table, l.status,
