@@ -2,10 +2,12 @@
 
 A hypergraph: each edge id (a group, or a pair) links all nodes that carry
 it. Components are found by min-label propagation as joins and aggregates:
-every round, each edge takes the smallest label of its nodes and each node
-the smallest label of its edges, until no label changes. The number of rounds
-is the component diameter, each round is two map-side combined aggregates,
-and the label table is checkpointed every round so the plan does not grow.
+every round, each edge takes the smallest label of its nodes, each node the
+smallest label of its edges and then its label's own label (pointer jumping),
+until no label changes. Pointer jumping halves label chains, so the number
+of rounds grows with the logarithm of the component diameter rather than the
+diameter. Each round is two map-side combined aggregates and two joins, and
+the label table is checkpointed every round so the plan does not grow.
 A huge group is aggregated like any other key, never gathered in one task.
 """
 
@@ -31,10 +33,20 @@ def components(links: DataFrame, node: str = "node", edge: str = "edge") -> Data
     labels = inc.select("_n").distinct().withColumn("_l", F.col("_n")).checkpoint(eager=True)
     for _ in range(MAX_ROUNDS):
         edge_labels = inc.join(labels, "_n").groupBy("_e").agg(F.min("_l").alias("_el"))
-        new = (inc.join(edge_labels, "_e").groupBy("_n").agg(F.min("_el").alias("_nl"))
-               .join(labels, "_n")
-               .select("_n", F.least("_nl", "_l").alias("_l"),
-                       (F.col("_nl") < F.col("_l")).alias("_changed")))
+        spread = (inc.join(edge_labels, "_e").groupBy("_n").agg(F.min("_el").alias("_nl"))
+                  .join(labels, "_n")
+                  .select("_n", F.least("_nl", "_l").alias("_l"),
+                          (F.col("_nl") < F.col("_l")).alias("_changed")))
+        # Pointer jumping: a node also takes its label's label. Labels are nodes
+        # of the same component and only decrease, so the fixed point is the
+        # same, but a chain of length d settles in about log d rounds instead
+        # of d. A popular label is a skewed join key; the adaptive planner
+        # splits that partition (the other side holds one row per label).
+        parents = spread.select(F.col("_n").alias("_p"), F.col("_l").alias("_pl"))
+        new = (spread.join(parents, F.col("_l") == F.col("_p"), "left")
+               .select("_n", F.least("_l", F.coalesce("_pl", "_l")).alias("_l"),
+                       (F.col("_changed") | F.coalesce(F.col("_pl") < F.col("_l"), F.lit(False)))
+                       .alias("_changed")))
         new = new.checkpoint(eager=True)
         changed = new.where("_changed").limit(1).count()
         labels = new.select("_n", "_l")
