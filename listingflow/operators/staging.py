@@ -1,6 +1,6 @@
 """Staging models: pin source columns, turn keys into text, hash membership ids.
 
-Keys become text because the reference data model compares advert codes and
+Keys become text because the published data model compares advert codes and
 group ids as strings (so '10' sorts before '9'), and the review sheet already
 stores them as text.
 """
