@@ -69,6 +69,8 @@ MATERIALIZED = {
 
 
 def materialize(df: DataFrame, path: str, partition_by: str | None) -> DataFrame:
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)

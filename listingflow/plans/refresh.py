@@ -43,7 +43,15 @@ def publish_view(df: DataFrame, name: str) -> None:
 
 
 def publish_table(df: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Replace the table at ``path`` in full; return the number of rows written (counted while writing)."""
+    """Replace the table at ``path`` in full; return the number of rows written (counted while writing).
+
+    A table partitioned by a column is first rebalanced on that column: rows
+    of one partition value meet in few tasks, and the adaptive planner splits
+    a large value and merges small ones to its advisory size, so each folder
+    gets a few files of a reasonable size instead of one file per task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite")

@@ -64,12 +64,13 @@ def upsert_snapshot_dates(spark: SparkSession, sources: Sources, table: str, ctx
         rebuilt = snapshot_for_dates(sources, ctx, affected)
         spark.conf.set(writer_conf, "dynamic")
         try:
-            rebuilt.write.mode("overwrite").partitionBy(DATE).parquet(table)
+            rebuilt.hint("rebalance", DATE).write.mode("overwrite").partitionBy(DATE).parquet(table)
         finally:
             spark.conf.set(writer_conf, previous)
     else:
         affected = loads.select(DATE).distinct().checkpoint(eager=True)
-        snapshot_for_dates(sources, ctx, None).write.mode("overwrite").partitionBy(DATE).parquet(table)
+        (snapshot_for_dates(sources, ctx, None).hint("rebalance", DATE)
+         .write.mode("overwrite").partitionBy(DATE).parquet(table))
     loads.checkpoint(eager=True).write.mode("overwrite").parquet(ledger_path)
     return affected
 
