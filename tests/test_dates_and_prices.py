@@ -71,3 +71,13 @@ def test_price_changes_job_on_odd_tables(spark, odd):
     fact_rows = [(r.property_code, r.dlt_scrape_date, r.price)
                  for r in jobs.graph(spark, odd).fact.collect()]
     assert got == brute_force_changes(fact_rows)
+
+
+def test_stored_models_give_the_same_reports(spark, odd):
+    # Storing the fact table, memberships and status once must not change any report.
+    store = f"{spark.sparkContext.getCheckpointDir().rstrip('/')}/stored-models-test"
+    lazy = jobs.graph(spark, odd)
+    stored = jobs.graph(spark, odd, store=store)
+    for name in ("market_flow", "listings_added", "unique_listings_latest", "review_queue"):
+        assert sorted(map(tuple, stored[name].collect()), key=repr) == \
+               sorted(map(tuple, lazy[name].collect()), key=repr), name
