@@ -1,14 +1,14 @@
 """Connected components over memberships (codes linked through shared groups or pairs).
 
 A hypergraph: each edge id (a group, or a pair) links all nodes that carry
-it. Components are found by min-label propagation as joins and aggregates:
-every round, each edge takes the smallest label of its nodes, each node the
-smallest label of its edges and then its label's own label (pointer jumping),
-until no label changes. Pointer jumping halves label chains, so the number
-of rounds grows with the logarithm of the component diameter rather than the
-diameter. Each round is two map-side combined aggregates and two joins, and
-the label table is checkpointed every round so the plan does not grow.
-A huge group is aggregated like any other key, never gathered in one task.
+it. Every round, each edge takes the smallest label of its nodes and each
+node the smallest label of its edges. A node also hands that label to the
+node its old label names, so that whole trees hook onto smaller ones, and
+then takes its label's own label (pointer jumping). Rounds go on until no
+label changes; long chains settle in a few rounds, whatever the order of
+their nodes. The label table is checkpointed every round, so the plan does
+not grow. A huge group is aggregated like any other key, never gathered in
+one task.
 """
 
 from __future__ import annotations
@@ -18,43 +18,43 @@ from pyspark.sql import functions as F
 
 from listingflow.plans.storage import require_checkpoint_dir
 
-MAX_ROUNDS = 10_000
-
 
 def components(links: DataFrame, node: str = "node", edge: str = "edge") -> DataFrame:
     """(node, component) where component is the smallest node of its component.
 
     ``links`` has one row per (node, edge) incidence; duplicates are harmless.
-    The driver only sees one count per round.
+    The driver only sees one flag per round.
     """
     require_checkpoint_dir(links.sparkSession)
     inc = links.select(F.col(node).alias("_n"), F.col(edge).alias("_e")).distinct()
     inc = inc.checkpoint(eager=True)
-    labels = inc.select("_n").distinct().withColumn("_l", F.col("_n")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        edge_labels = inc.join(labels, "_n").groupBy("_e").agg(F.min("_l").alias("_el"))
-        spread = (inc.join(edge_labels, "_e").groupBy("_n").agg(F.min("_el").alias("_nl"))
-                  .join(labels, "_n")
-                  .select("_n", F.least("_nl", "_l").alias("_l"),
-                          (F.col("_nl") < F.col("_l")).alias("_changed")))
-        # Pointer jumping: a node also takes its label's label. Labels are nodes
-        # of the same component and only decrease, so the fixed point is the
-        # same, but a chain of length d settles in about log d rounds instead
-        # of d. A popular label is a skewed join key; the adaptive planner
-        # splits that partition (the other side holds one row per label).
-        parents = spread.select(F.col("_n").alias("_p"), F.col("_l").alias("_pl"))
-        new = (spread.join(parents, F.col("_l") == F.col("_p"), "left")
-               .select("_n", F.least("_l", F.coalesce("_pl", "_l")).alias("_l"),
-                       (F.col("_changed") | F.coalesce(F.col("_pl") < F.col("_l"), F.lit(False)))
-                       .alias("_changed")))
-        new = new.checkpoint(eager=True)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.select("_n", "_l")
-        if changed == 0:
-            break
+    labels = inc.select("_n").distinct().withColumn("_l", F.col("_n"))
+    changed = True
+    while changed:
+        labels, changed = _round(inc, labels)
     return labels.select(F.col("_n").alias(node), F.col("_l").alias("component"))
 
 
+def _round(inc: DataFrame, labels: DataFrame) -> tuple[DataFrame, bool]:
+    """Labels after one round of hooking and jumping, and whether any changed."""
+    edge_labels = inc.join(labels, "_n").groupBy("_e").agg(F.min("_l").alias("_el"))
+    least = inc.join(edge_labels, "_e").groupBy("_n").agg(F.min("_el").alias("_least"))
+    met = labels.join(least, "_n")
+    offers = (met.select("_n", F.least("_l", "_least").alias("_offer"), F.col("_l").alias("_old"))
+              .unionByName(met.where(F.col("_least") < F.col("_l"))
+                           .select(F.col("_l").alias("_n"), F.col("_least").alias("_offer"),
+                                   F.lit(None).cast(labels.schema["_l"].dataType).alias("_old"))))
+    hooked = offers.groupBy("_n").agg(F.min("_offer").alias("_l"), F.max("_old").alias("_old"))
+    # Labels are nodes of the same component and only decrease, so taking the
+    # label's label keeps the fixed point. A popular label is a skewed join key;
+    # the other side holds one row per label, and the adaptive planner splits it.
+    parents = hooked.select(F.col("_n").alias("_l"), F.col("_l").alias("_above"))
+    new = (hooked.join(parents, "_l", "left")
+           .select("_n", F.least("_l", F.coalesce("_above", "_l")).alias("_l"), "_old")
+           .checkpoint(eager=True))
+    return new.select("_n", "_l"), not new.where(F.col("_l") < F.col("_old")).isEmpty()
+
+
 def merged_duplicate_groups(distinct_members: DataFrame) -> DataFrame:
     """Codes of groups that share a code, merged into clusters (transitive closure).
 
