@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +32,7 @@ from pyspark.sql.window import Window
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 11
+_WORD_END = re.compile(r"\w(?=[ \n])")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -50,6 +53,20 @@ def _token_bytes(ranks: bytes) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
 
 
+def encode_in_parts(bpe: tiktoken.Encoding, text: str, part_chars: int = CHUNK_CHARS) -> array:
+    """Ids of a text as 32-bit integers, encoded a part at a time so that memory stays near the ids' own size.
+
+    White space after a word always starts a pre-token, so a cut there changes no id.
+    """
+    ids, at = array("I"), 0
+    while at < len(text):
+        cut = _WORD_END.search(text, at + part_chars) if len(text) > at + part_chars else None
+        end = cut.end() if cut else len(text)
+        ids.extend(bpe.encode_ordinary(text[at:end] if at or cut else text))
+        at = end
+    return ids
+
+
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids",
            chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
     """``docs`` with an array of token ids in place of the text.
