@@ -191,10 +191,14 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data(spark, location: str) -> DataFrame:
     """Personal data in every document: counts per exact kind, a digest of the exact spans, and all spans."""
     docs = spark.read.parquet(f"{location}/documents.parquet").select("doc_id", "text")
     found = find(docs, train_tagger(docs)).withColumn("_exact", F.filter("spans", lambda s: s["exact"]))
-    counts = [F.size(F.filter("_exact", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [_count("_exact", kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("_exact")), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))

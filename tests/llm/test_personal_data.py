@@ -42,6 +42,8 @@ def test_tagger_learns_and_spans_survive_any_window_position(spark):
     found = {r.doc_id: [(s.start, pd_.KINDS.index(s.kind), s.end) for s in r.spans if s.exact]
              for r in pd_.find(docs, params).collect()}
     assert found == {i: _plain(t or "") for i, t in enumerate(TEXTS)}
+    phones = pd_.find(docs, params).select("doc_id", pd_._count("spans", "phone").alias("n"), "spans")
+    assert {r.doc_id: r.n for r in phones.collect()} == {r.doc_id: sum(s.kind == "phone" for s in r.spans) for r in phones.collect()}
     masked = {r.doc_id: r.text for r in pd_.mask(docs, params).collect()}
     assert masked[1] is None and masked[0] == "" and "407" not in masked[5] and "<PHONE>" in masked[5]
     assert pd_.find(docs.where("false"), params).count() == 0
