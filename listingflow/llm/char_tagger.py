@@ -91,8 +91,8 @@ def _crf_gradients(scores: np.ndarray, moves: np.ndarray, tags: np.ndarray) -> t
     return float(loss), (chance - truth) / rows, (pairs.sum((0, 1)) - moved) / rows
 
 
-def train(codes: np.ndarray, tags: np.ndarray, kinds: int, units: int = 16, epochs: int = 8, batch: int = 64,
-          rate: float = 0.015, seed: int = 7) -> Params:
+def train(codes: np.ndarray, tags: np.ndarray, kinds: int, units: int = 16, epochs: int = 8, batch: int = 128,
+          rate: float = 0.02, seed: int = 7) -> Params:
     """Fit the tagger to windows: ``codes`` and ``tags`` are (row, time), tag 0 means no span. Uses Adam."""
     rng = np.random.default_rng(seed)
     draw = lambda *shape: (rng.standard_normal(shape) * 0.2).astype(np.float32)
