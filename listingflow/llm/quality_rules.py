@@ -119,7 +119,9 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     order = ordered(docs, found)
     passed = docs.where(~rejected(found, order)).withColumn("_row", F.struct(*docs.columns)).withColumn("_cut", words(text))
     passed = passed.select("_row", "_cut").withColumn("n_words", F.size("_cut")).where(~too_short())
-    return with_repeated_words(passed, "_cut", "n_repeat_words").where(~repetitive()).select("_row.*")
+    counted = with_repeated_words(passed, "_cut", "n_repeat_words")
+    # A filter would be moved below the counting and repeat it; exploding a list of one or no row is not.
+    return counted.select(F.explode(F.when(~repetitive(), F.array("_row"))).alias("_row")).select("_row.*")
 
 
 def quality_report(spark, location: str) -> DataFrame:

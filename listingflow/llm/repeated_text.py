@@ -7,10 +7,9 @@ Every string of ``LENGTH`` bytes holds an anchor, the place of its smallest
 hash of ``GRAM`` bytes, and equal strings hold it at the same place. So only
 the surroundings of equal anchors are compared:
 
-1. Equal texts are found by a digest; only the first is searched.
-2. Anchors are dealt out by their hash. Where the whole surroundings of an
+1. Anchors are dealt out by their hash. Where the whole surroundings of an
    anchor occur earlier, all of them are repeated.
-3. Anchors whose surroundings agree only in part meet in a suffix sort: a merge
+2. Anchors whose surroundings agree only in part meet in a suffix sort: a merge
    sort in which two suffixes are compared by a binary search for their common
    extension on prefix hashes. Neighbours with a long enough extension and an
    equal left side are equal strings, which is confirmed on the bytes.
@@ -28,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from listingflow.llm.rolling_hash import BASE, mixed, prefixes, stretches
+from listingflow.plans.storage import require_checkpoint_dir
 
 LENGTH = 100
 GRAM = 32
@@ -36,6 +36,16 @@ _PART = 1 << 20
 _BATCH = 8192
 
 
+def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Place of the least hash in every window, the first of equals. Windows are doubled until they are wide enough."""
+    low = np.uint64((1 << 22) - 1)  # holds the place, and the hash keeps its upper bits
+    least, have = hashes & ~low | np.arange(len(hashes), dtype=np.uint64), 1
+    while have < width:
+        step = min(have, width - have)
+        least, have = np.minimum(least[:-step], least[step:]), have + step
+    return (least & low).astype(np.int64)
+
+
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of a text's anchors, the hashes there, and hashes of their surroundings."""
     places, grams, around = [], [], []
@@ -46,7 +56,7 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts = np.arange(len(part) - GRAM + 1)
         hashes = mixed(stretches(prefix, starts, starts + GRAM))
         strings = slice(at - begin, min(at + _PART, len(data) - LENGTH + 1) - begin)
-        found = np.arange(strings.start, strings.stop) + np.lib.stride_tricks.sliding_window_view(hashes, LEFT + 1)[strings].argmin(1)
+        found = _least_places(hashes, LEFT + 1)[strings]
         found = found[np.flatnonzero(np.diff(found, prepend=-1))]
         left, right = np.minimum(found + begin, LEFT), np.minimum(len(data) - begin - found, LENGTH)
         sides = mixed((left * 1000 + right).astype(np.uint64))
@@ -175,6 +185,8 @@ def _surroundings(texts: DataFrame) -> DataFrame:
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated spans among surroundings that come sorted by anchor hash and place; groups are kept whole."""
     def spans(table: pa.Table) -> pa.RecordBatch:
+        places = np.stack([table[c].to_numpy() for c in ("gram", "_id", "_key", "at")])
+        table = table.take(pa.array(np.flatnonzero((places != np.roll(places, 1, 1)).any(0) | (np.arange(len(table)) == 0))))
         lefts, at = table["left"].to_numpy(), table["at"].to_numpy()
         around, data = table["around"].to_pylist(), np.zeros((len(table), LEFT + LENGTH), np.uint8)
         for row, (left, value) in enumerate(zip(lefts.tolist(), around)):
@@ -203,14 +215,16 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(_id, _key, begin, end): byte spans of ``texts`` that occur earlier; they may overlap."""
+    require_checkpoint_dir(texts.sparkSession)
     key = ["_id", "_key"]
-    found = _anchor_rows(texts)
-    alike = Window.partitionBy("gram", "around").orderBy("_id", "_key", "at")
+    alike = Window.partitionBy("gram", "around").orderBy(*key, "at")
     same = Window.partitionBy("gram")
-    judged = (found.withColumn("place", F.row_number().over(alike))
-              .withColumn("mixed", F.min("around").over(same) != F.max("around").over(same)))
+    # Rows of one document that is listed twice share a rank, so they do not repeat each other.
+    judged = (_anchor_rows(texts.select(*key, "_text")).repartition("gram").withColumn("place", F.rank().over(alike))
+              .withColumn("mixed", F.min("around").over(same) != F.max("around").over(same))
+              .where("place > 1 or mixed").checkpoint())
     whole = judged.where("place > 1").select(*key, F.greatest(F.col("at") - LEFT, F.lit(0)).alias("begin"), (F.col("at") + LENGTH).alias("end"))
-    partly = judged.where("place = 1 and mixed").groupBy(*key).agg(F.collect_list(F.struct("at", "gram")).alias("_anchors"))
+    partly = judged.where("place = 1").groupBy(*key).agg(F.collect_set(F.struct("at", "gram")).alias("_anchors"))
     around = _surroundings(texts.join(partly, key)).repartition("gram").sortWithinPartitions("gram", *key, "at")
     return whole.unionByName(around.mapInArrow(_compared, _SPAN))
 
@@ -218,12 +232,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, copied, spans in zip(*(batch.column(c) for c in ("_text", "_copied", "_spans"))):
+        for text, spans in zip(batch.column("_text"), batch.column("_spans")):
             data = np.frombuffer(text.as_py().encode(), np.uint8)
             gone = np.zeros(len(data) + 1, np.int32)
-            if copied.as_py() and len(data) >= LENGTH:
-                gone[:-1] = 1
-            elif spans.is_valid:
+            if spans.is_valid:
                 np.add.at(gone, spans.values.field("begin").to_numpy(), 1)
                 np.add.at(gone, np.minimum(spans.values.field("end").to_numpy(), len(data)), -1)
                 gone = np.cumsum(gone)
@@ -242,15 +254,11 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     the new ones are replaced.
     """
     new = ("n_bytes", "n_removed", "n_spans", "kept", text)
-    names = docs.select(*_key_columns(key, text))
     row = F.struct(*(c for c in docs.columns if c not in new)).alias("_row")
     rows = docs.select(row, *_key_columns(key, text))
-    firsts = names.groupBy(F.sha2("_text", 256).alias("_digest")).agg(F.min(F.struct("_id", "_key")).alias("first")).select("first.*")
     on = ["_id", "_key"]
-    texts = names.join(firsts, on).dropDuplicates(on)
-    spans = repeated_spans(texts).groupBy(*on).agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
-    marked = firsts.withColumn("_first", F.lit(True)).join(spans, on, "left")
-    joined = rows.join(marked, on, "left").select("_row", "_text", F.col("_first").isNull().alias("_copied"), "_spans")
+    spans = repeated_spans(rows).groupBy(*on).agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
+    joined = rows.join(spans, on, "left").select("_row", "_text", "_spans")
     schema = T.StructType([joined.schema["_row"], *(T.StructField(n, T.LongType()) for n in new[:3]), T.StructField("kept", T.BinaryType())])
     return joined.mapInArrow(_cut, schema).select("_row.*", *new[:4])
 
