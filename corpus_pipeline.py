@@ -33,7 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     left = repeated_text.cut_repeats(docs.withColumn("_text_given", F.col("text").isNotNull()))
     # A cut can fall inside a character; what is left of it does not decode and goes too.
     text = F.regexp_replace(F.expr("make_valid_utf8(cast(kept as string))"), "\ufffd", "")
-    cut = left.withColumn("text", F.when("_text_given", text)).where("n_removed = 0 or n_removed < n_bytes")
+    cut = left.withColumn("text", F.when(F.col("_text_given"), text)).where("n_removed = 0 or n_removed < n_bytes")
     return _with_length(cut, docs)
 
 
