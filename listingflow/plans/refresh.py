@@ -1,9 +1,9 @@
 """Rebuild and publish every model under one run id, with a per-model run report.
 
-Each run writes into its own folder ``<target>/runs/<job_id>/``. Readers
-find the published tables through ``<target>/current``, which is switched
-to the new run only after every model succeeded, so a failing run leaves the
-previous tables in place. The snapshot fact table is written partitioned by
+Each attempt writes into a new folder under ``<target>/runs``. Readers find
+the published tables through the newest pointer in ``<target>/current``,
+which is added only after every model succeeded, so a failing run leaves the
+previous tables in place, whatever its job id. The snapshot fact table is written partitioned by
 scrape date and read back, so later models read the stored table instead of
 recomputing it.
 """
@@ -11,7 +11,9 @@ recomputing it.
 from __future__ import annotations
 
 import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,16 @@ REREAD = {"listing_snapshots", "duplicate_status", "combine_memberships", "disti
 
 
 class RunFailed(RuntimeError):
-    """Raised after the run report is written when any model failed."""
+    """Raised after the run report is written when any model failed. ``folder`` holds the report."""
+
+    def __init__(self, message: str, folder: str):
+        super().__init__(message)
+        self.folder = folder
 
 
 def run_folder(target: str, ctx: RunContext) -> str:
-    return f"{target.rstrip('/')}/runs/{ctx.job_id}"
+    """A new folder for every attempt, so that a run never writes into what readers see."""
+    return f"{target.rstrip('/')}/runs/{ctx.job_id}-{uuid.uuid4().hex}"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -74,10 +81,13 @@ def _count_view(df: DataFrame) -> int:
     return int(df.agg(F.count(F.lit(1))).first()[0])
 
 
-def build_models(spark: SparkSession, sources: Sources, target: str, ctx: RunContext,
+def build_models(spark: SparkSession, sources: Sources, folder: str, ctx: RunContext,
                  models: list[str] | None = None) -> list[ModelResult]:
-    """Build and store every model in dependency order; never raises for a model failure."""
-    folder = run_folder(target, ctx)
+    """Build and store every model in dependency order; never raises for a model failure.
+
+    Staging views are created last, once every model has succeeded.
+    """
+    views: dict[str, DataFrame] = {}
     graph = ModelGraph(sources, ctx)
     results: list[ModelResult] = []
     failed: set[str] = set()
@@ -91,7 +101,7 @@ def build_models(spark: SparkSession, sources: Sources, target: str, ctx: RunCon
         try:
             df = graph[name]
             if MODEL_LAYERS[name] in VIEW_LAYERS:
-                publish_view(df, name)
+                views[name] = df
                 rows, path = _count_view(df), None
             else:
                 path = table_path(folder, name)
@@ -105,7 +115,10 @@ def build_models(spark: SparkSession, sources: Sources, target: str, ctx: RunCon
         except Exception as exc:  # reported per model, then the run is failed as a whole
             failed.add(name)
             results.append(ModelResult(name, "error", seconds=time.monotonic() - started,
-                                       message=f"{type(exc).__name__}: {exc}"[:2000]))
+                                       message=f"{type(exc).__name__}: {exc}"))
+    if not failed:
+        for name, df in views.items():
+            publish_view(df, name)
     return results
 
 
@@ -116,25 +129,35 @@ def run_report_frame(spark: SparkSession, results: list[ModelResult]) -> DataFra
         rows, "model string, status string, rows bigint, seconds double, message string, run_status string")
 
 
-def switch_current(spark: SparkSession, target: str, ctx: RunContext) -> None:
-    """Point readers at this run's folder."""
-    spark.createDataFrame([(ctx.job_id, run_folder(target, ctx))], "job_id string, folder string") \
-        .coalesce(1).write.mode("overwrite").json(f"{target.rstrip('/')}/current")
+def switch_current(spark: SparkSession, target: str, ctx: RunContext, folder: str) -> None:
+    """Point readers at a run's folder. Pointers are added, never replaced, and the newest counts."""
+    (spark.createDataFrame([(ctx.job_id, folder, time.time_ns())], "job_id string, folder string, switched_at long")
+     .coalesce(1).write.mode("append").json(f"{target.rstrip('/')}/current"))
 
 
 def current_folder(spark: SparkSession, target: str) -> str | None:
+    """The folder that readers see; None where nothing is published. Storage errors are raised."""
     try:
-        row = spark.read.json(f"{target.rstrip('/')}/current").first()
-    except Exception:
+        pointers = spark.read.schema("folder string, switched_at long").json(f"{target.rstrip('/')}/current")
+        row = pointers.orderBy(F.desc("switched_at")).first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row["folder"] if row else None
 
 
 def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A published table, with its columns in the order in which the model gives them."""
     folder = current_folder(spark, target)
     if folder is None:
         raise FileNotFoundError(f"nothing published under {target}")
-    return spark.read.parquet(table_path(folder, name))
+    stored = spark.read.parquet(table_path(folder, name))
+    if name != FACT:
+        return stored
+    # Parquet readers put the partition column last; the model has it before the audit columns.
+    audit = [c for c in stored.columns if c.startswith("dbt_")]
+    return stored.select(*(c for c in stored.columns if c not in audit), *audit)
 
 
 def run_refresh(spark: SparkSession, location: str, target: str, ctx: RunContext,
@@ -145,22 +168,22 @@ def run_refresh(spark: SparkSession, location: str, target: str, ctx: RunContext
     the report is written when a model failed (a failure is never reported
     as success).
     """
-    started = time.monotonic()
+    started, folder = time.monotonic(), run_folder(target, ctx)
     try:
         sources = sources or read_sources(spark, location)
-        results = build_models(spark, sources, target, ctx)
+        results = build_models(spark, sources, folder, ctx)
     except Exception as exc:
-        message = f"{type(exc).__name__}: {exc}"[:2000]
+        message = f"{type(exc).__name__}: {exc}"
         results = [ModelResult(name, "error" if not MODEL_INPUTS[name] else "skipped",
                                seconds=time.monotonic() - started,
                                message=message if not MODEL_INPUTS[name] else "input failed")
                    for name in MODEL_LAYERS]
     report = run_report_frame(spark, results)
-    report.coalesce(1).write.mode("overwrite").parquet(f"{run_folder(target, ctx)}/_run_report")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{folder}/_run_report")
     if any(r.status != "success" for r in results):
         raise RunFailed(f"refresh {ctx.job_id} failed: " + "; ".join(
-            f"{r.model}: {r.message}" for r in results if r.status == "error"))
-    switch_current(spark, target, ctx)
+            f"{r.model}: {r.message}" for r in results if r.status == "error"), folder)
+    switch_current(spark, target, ctx, folder)
     return results, report
 
 

@@ -68,32 +68,6 @@ candidates AS (
   FROM latest a JOIN latest b ON a.property_code < b.property_code
   WHERE a.price = b.price AND coalesce(a.agency, '-') <> coalesce(b.agency, '-')),
 matches AS (SELECT * FROM candidates WHERE distance_km < 1.0),
-unsettled AS (
-  SELECT first_duplicate, second_duplicate FROM matches c
-  WHERE NOT EXISTS (SELECT 1 FROM canon v
-                    WHERE (v.first_code = c.first_duplicate AND v.second_code = c.second_duplicate)
-                       OR (v.first_code = c.second_duplicate AND v.second_code = c.first_duplicate))
-    AND NOT EXISTS (SELECT 1 FROM memberships x JOIN memberships y
-                      ON x.duplicate_group_id = y.duplicate_group_id
-                    WHERE x.property_code = c.first_duplicate AND y.property_code = c.second_duplicate)),
-queue_rows AS (
-  SELECT DISTINCT u.first_duplicate, u.second_duplicate,
-         g1.duplicate_group_id AS first_duplicate_group_id,
-         g2.duplicate_group_id AS second_duplicate_group_id
-  FROM unsettled u
-  LEFT JOIN memberships g1 ON g1.property_code = u.first_duplicate
-  LEFT JOIN memberships g2 ON g2.property_code = u.second_duplicate),
-queue AS (
-  SELECT first_duplicate, second_duplicate, first_duplicate_group_id, second_duplicate_group_id
-  FROM (SELECT *,
-          row_number() OVER (PARTITION BY first_duplicate_group_id ORDER BY first_duplicate,
-            second_duplicate, first_duplicate_group_id NULLS FIRST,
-            second_duplicate_group_id NULLS FIRST) AS r1,
-          row_number() OVER (PARTITION BY second_duplicate_group_id ORDER BY first_duplicate,
-            second_duplicate, first_duplicate_group_id NULLS FIRST,
-            second_duplicate_group_id NULLS FIRST) AS r2
-        FROM queue_rows)
-  WHERE r1 = 1 OR r2 = 1 OR (first_duplicate_group_id IS NULL AND second_duplicate_group_id IS NULL)),
 gstats AS (
   SELECT duplicate_group_id, max(duplicate_property_code) AS max_code, count(*) AS total_rows,
          max(CASE WHEN advert_live THEN duplicate_property_code END) AS max_live_code,
@@ -105,34 +79,11 @@ added AS (
   FROM fact f JOIN spans s ON f.property_code = s.property_code
    AND f.dlt_scrape_date = s.first_scrape_date
   WHERE f.dlt_scrape_date <> (SELECT min(dlt_scrape_date) FROM fact)),
-added_joined AS (
-  SELECT a.*, s.duplicate_group_id FROM added a
-  LEFT JOIN status s ON a.property_code = s.duplicate_property_code),
-added_report AS (
-  SELECT DISTINCT j.*, coalesce(k.n, 0) AS duplicate_adverts_added_count
-  FROM added_joined j
-  LEFT JOIN (SELECT duplicate_group_id, count(*) AS n FROM added_joined
-             WHERE duplicate_group_id IS NOT NULL GROUP BY 1) k
-    ON j.duplicate_group_id = k.duplicate_group_id
-  LEFT JOIN gstats g ON j.duplicate_group_id = g.duplicate_group_id
-  WHERE j.duplicate_group_id IS NULL
-     OR (g.total_rows = k.n AND j.dlt_scrape_date = g.first_date)),
 removed AS (
   SELECT f.property_code, f.dlt_scrape_date, f.price, f.size, f.rooms, f.bathrooms, f.price_by_area
   FROM fact f JOIN spans s ON f.property_code = s.property_code
    AND f.dlt_scrape_date = s.latest_scrape_date
   WHERE f.dlt_scrape_date <> (SELECT max(dlt_scrape_date) FROM fact)),
-removed_joined AS (
-  SELECT r.*, s.duplicate_group_id FROM removed r
-  LEFT JOIN status s ON r.property_code = s.duplicate_property_code),
-removed_report AS (
-  SELECT j.* FROM removed_joined j
-  LEFT JOIN (SELECT duplicate_group_id, count(*) OVER (PARTITION BY duplicate_group_id) AS n
-             FROM removed_joined WHERE duplicate_group_id IS NOT NULL) k
-    ON j.duplicate_group_id = k.duplicate_group_id
-  LEFT JOIN gstats g ON j.duplicate_group_id = g.duplicate_group_id
-  WHERE j.duplicate_group_id IS NULL
-     OR (g.total_rows = k.n AND j.dlt_scrape_date = g.first_date)),
 daily_joined AS (
   SELECT f.property_code, f.dlt_scrape_date, f._dlt_id, s.duplicate_group_id
   FROM fact f LEFT JOIN status s ON f.property_code = s.duplicate_property_code),
@@ -296,18 +247,6 @@ SELECT ID, duplicate_property_code, duplicate_group_id, advert_live, first_scrap
 
 CANDIDATE_PAIRS_SQL = _with("SELECT * FROM matches")
 
-UNSETTLED_PAIRS_SQL = _with("SELECT * FROM unsettled")
-
-REVIEW_QUEUE_SQL = _with(f"SELECT *, {AUDIT} FROM queue")
-
-REVIEW_QUEUE_SORTED_SQL = _with("""
-SELECT row_number() OVER (ORDER BY l.size NULLS FIRST, l.rooms NULLS FIRST, l.bathrooms NULLS FIRST,
-         q.first_duplicate, q.second_duplicate, q.first_duplicate_group_id NULLS FIRST,
-         q.second_duplicate_group_id NULLS FIRST) AS position,
-       q.first_duplicate, q.second_duplicate, q.first_duplicate_group_id, q.second_duplicate_group_id,
-       l.size AS first_size, l.rooms AS first_rooms, l.bathrooms AS first_bathrooms
-FROM queue q LEFT JOIN latest l ON q.first_duplicate = l.property_code""")
-
 NEVER_SCRAPED_MEMBERS_SQL = _with("""
 SELECT property_code, duplicate_group_id, count(*) AS membership_rows FROM memberships m
 WHERE property_code IS NULL OR NOT EXISTS (SELECT 1 FROM fact f WHERE f.property_code = m.property_code)
@@ -332,38 +271,6 @@ FROM fact f LEFT JOIN memberships m ON f.property_code = m.property_code""")
 
 UNIQUE_LISTINGS_DAILY_SQL = _with(f"SELECT *, {AUDIT} FROM daily")
 
-UNIQUE_LISTINGS_LATEST_SQL = _with(f"""
-SELECT l.property_code, l.dlt_scrape_date, l._dlt_id,
-       coalesce(e.duplicate_group_id, '-') AS duplicate_group_id,
-       coalesce(e.live_rows, 1) AS live_listings, coalesce(e.total_rows, 1) AS all_time_listings,
-       {AUDIT}
-FROM latest l
-LEFT JOIN (SELECT v.max_live_code, v.duplicate_group_id, v.live_rows, t.total_rows
-           FROM gstats v LEFT JOIN gstats t ON t.max_code = v.max_live_code
-           WHERE v.live_rows > 0) e ON l.property_code = e.max_live_code
-WHERE l.property_code NOT IN (
-  SELECT duplicate_property_code FROM status
-  WHERE duplicate_property_code IS NOT NULL
-    AND duplicate_property_code NOT IN (SELECT max_code FROM gstats))""")
-
-LISTINGS_ADDED_SQL = _with(f"""
-SELECT property_code, dlt_scrape_date, price, size, rooms, bathrooms, price_by_area, {AUDIT},
-       duplicate_group_id, duplicate_adverts_added_count,
-       '{DEFAULT_URL_PREFIX}' || property_code || '/' AS lookup_link
-FROM added_report""")
-
-LISTINGS_REMOVED_SQL = _with(f"""
-SELECT property_code, dlt_scrape_date, price, size, rooms, bathrooms, price_by_area, {AUDIT},
-       duplicate_group_id FROM removed_report""")
-
-MARKET_FLOW_SQL = _with(f"""
-SELECT d.dlt_scrape_date, coalesce(a.n, 0) AS properties_added, coalesce(r.n, 0) AS properties_removed,
-       {AUDIT}
-FROM (SELECT DISTINCT dlt_scrape_date FROM fact) d
-LEFT JOIN (SELECT dlt_scrape_date, count(*) AS n FROM added_report GROUP BY 1) a USING (dlt_scrape_date)
-LEFT JOIN (SELECT dlt_scrape_date, count(*) AS n FROM removed_report GROUP BY 1) r USING (dlt_scrape_date)
-ORDER BY d.dlt_scrape_date DESC""")
-
 GROUP_LIVE_COUNTS_SQL = _with("""
 SELECT duplicate_group_id, max_live_code AS duplicate_property_code, live_rows AS live_listings
 FROM gstats WHERE live_rows > 0""")
