@@ -108,10 +108,9 @@ def _encoded(rows: DataFrame, ranks: bytes, text: str, ids: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(ranks)
-        for batch in batches:
-            at = batch.schema.get_field_index(text)
-            lists = [bpe.encode_ordinary(t.as_py() or "") for t in batch.column(at)]
-            columns = [batch.column(f.name) for f in kept]
+        for part in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+            lists = [bpe.encode_ordinary(t.as_py() or "") for t in part.column(part.schema.get_field_index(text))]
+            columns = [part.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(lists, pa.list_(pa.int32()))], schema.names)
 
     return rows.mapInArrow(run, schema)
