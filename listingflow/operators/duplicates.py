@@ -127,24 +127,26 @@ def _canonical_pair_keys(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.select(F.least(a, b).alias("_k1"), F.greatest(a, b).alias("_k2"))
 
 
-def pairs_sharing_group(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The (first_duplicate, second_duplicate) pairs whose two codes share a non-NULL group.
+def with_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Pairs with the distinct groups of both codes, ``_first_groups`` and ``_second_groups``.
 
-    Only the given pairs are tested: each side's groups are attached by an
-    equi-join, never by listing every pair within a group.
+    A list holds NULL for membership rows without a group, and is NULL for a
+    code without rows. A code is in few groups, so the lists stay short.
     """
-    keys = membership_keys(memberships)
-    g1 = keys.select(F.col(CODE).alias("first_duplicate"), F.col(GROUP).alias("_g"))
-    g2 = keys.select(F.col(CODE).alias("second_duplicate"), F.col(GROUP).alias("_g"))
-    return (pairs.select("first_duplicate", "second_duplicate")
-            .join(g1, "first_duplicate").join(g2, ["second_duplicate", "_g"])
-            .select("first_duplicate", "second_duplicate").distinct())
+    none = F.when(F.max(F.col(GROUP).isNull()), F.array(F.lit(None).cast("string")))
+    groups = memberships.where(F.col(CODE).isNotNull()).groupBy(CODE).agg(
+        F.concat(F.collect_set(GROUP), F.coalesce(none, F.array().cast("array<string>"))).alias("_groups"))
+    for side in ("first", "second"):
+        own = groups.select(F.col(CODE).alias(f"{side}_duplicate"), F.col("_groups").alias(f"_{side}_groups"))
+        pairs = pairs.join(own, f"{side}_duplicate", "left")
+    return pairs
 
 
 def settle_pairs(pairs: DataFrame, verdicts: DataFrame, memberships: DataFrame) -> DataFrame:
     """Drop pairs a verdict covers (either orientation) or whose codes share a group.
 
-    Both removals are hash anti joins on canonical keys, not OR conditions.
+    Verdicts are a hash anti join on canonical keys. The groups that were
+    compared stay with the pairs (see ``with_groups``).
     """
     from listingflow.operators.staging import canonical_verdicts
 
@@ -153,27 +155,16 @@ def settle_pairs(pairs: DataFrame, verdicts: DataFrame, memberships: DataFrame)
     keyed = pairs.withColumn("_k1", F.least("first_duplicate", "second_duplicate")) \
                  .withColumn("_k2", F.greatest("first_duplicate", "second_duplicate"))
     open_pairs = keyed.join(settled_by_verdict, ["_k1", "_k2"], "left_anti").drop("_k1", "_k2")
-    shared = pairs_sharing_group(open_pairs, memberships)
-    return open_pairs.join(shared, ["first_duplicate", "second_duplicate"], "left_anti")
+    # NULL where the lists have no common group but one holds NULL, or where a code has no rows.
+    shared = F.coalesce(F.arrays_overlap("_first_groups", "_second_groups"), F.lit(False))
+    return with_groups(open_pairs, memberships).where(~shared)
 
 
 def unsettled_pairs(fact: DataFrame, memberships: DataFrame, verdicts: DataFrame,
                     radius_km: float = 1.0, dates: DataFrame | None = None) -> DataFrame:
     """Candidate pairs that no verdict and no shared group has settled."""
     cands = candidate_pairs(fact, radius_km, dates).select("first_duplicate", "second_duplicate")
-    return settle_pairs(cands, verdicts, memberships)
-
-
-def _attach_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """One row per pair of each side's membership groups (a single NULL for a code without rows)."""
-    groups = memberships.where(F.col(CODE).isNotNull()).select(CODE, GROUP).distinct()
-    g1 = groups.select(F.col(CODE).alias("first_duplicate"),
-                       F.col(GROUP).alias("first_duplicate_group_id"))
-    g2 = groups.select(F.col(CODE).alias("second_duplicate"),
-                       F.col(GROUP).alias("second_duplicate_group_id"))
-    return (pairs.join(g1, "first_duplicate", "left").join(g2, "second_duplicate", "left")
-            .select("first_duplicate", "second_duplicate", "first_duplicate_group_id",
-                    "second_duplicate_group_id").distinct())
+    return settle_pairs(cands, verdicts, memberships).select("first_duplicate", "second_duplicate")
 
 
 def thin_review_pairs(rows: DataFrame) -> DataFrame:
@@ -181,23 +172,30 @@ def thin_review_pairs(rows: DataFrame) -> DataFrame:
     or first within its second group, or has no group on either side.
 
     NULL is one partition on each side. Instead of two windows (which would
-    put every ungrouped row in one task) each "first" is a minimum of a
-    struct per group: an aggregate that combines on the map side.
+    put every ungrouped row in one task) each "first" is the least row of a
+    key: an aggregate that combines on the map side. A row has one key per
+    side, and one of its own if it has no group.
     """
-    cols = ["first_duplicate", "second_duplicate", "first_duplicate_group_id",
-            "second_duplicate_group_id"]
-    row = F.struct(*[F.col(c) for c in cols])
-    by_first = rows.groupBy("first_duplicate_group_id").agg(F.min(row).alias("_r")).select("_r.*")
-    by_second = rows.groupBy("second_duplicate_group_id").agg(F.min(row).alias("_r")).select("_r.*")
-    ungrouped = rows.where(F.col("first_duplicate_group_id").isNull()
-                           & F.col("second_duplicate_group_id").isNull())
-    return by_first.unionByName(by_second).unionByName(ungrouped.select(*cols)).distinct()
+    first, second = F.col("first_duplicate_group_id"), F.col("second_duplicate_group_id")
+    pair = F.struct("first_duplicate", "second_duplicate")
+    key = lambda side, group, own: F.struct(F.lit(side).alias("side"), group.alias("group"), own.alias("own"))
+    nobody = F.when(F.lit(False), pair)
+    keys = F.array_compact(F.array(
+        key("first", first, nobody), key("second", second, nobody),
+        F.when(first.isNull() & second.isNull(), key("neither", first, pair))))
+    row = F.struct("first_duplicate", "second_duplicate", "first_duplicate_group_id", "second_duplicate_group_id")
+    return (rows.select(row.alias("_row"), F.explode(keys).alias("_key"))
+            .groupBy("_key").agg(F.min("_row").alias("_row")).select("_row.*").distinct())
 
 
 def review_queue_rows(fact: DataFrame, memberships: DataFrame, verdicts: DataFrame,
                       radius_km: float = 1.0, dates: DataFrame | None = None) -> DataFrame:
-    return thin_review_pairs(_attach_groups(
-        unsettled_pairs(fact, memberships, verdicts, radius_km, dates), memberships))
+    """Unsettled pairs, one row per combination of their codes' groups, thinned."""
+    cands = candidate_pairs(fact, radius_km, dates).select("first_duplicate", "second_duplicate")
+    rows = (settle_pairs(cands, verdicts, memberships)
+            .withColumn("first_duplicate_group_id", F.explode_outer("_first_groups"))
+            .withColumn("second_duplicate_group_id", F.explode_outer("_second_groups")))
+    return thin_review_pairs(rows)
 
 
 def review_queue(fact: DataFrame, memberships: DataFrame, verdicts: DataFrame, ctx: RunContext,

@@ -148,6 +148,23 @@ def _events_with_groups(events: DataFrame, status: DataFrame) -> DataFrame:
     return events.join(s, events[CODE] == s["_s_code"], "left").drop("_s_code")
 
 
+def _whole_group_events(events: DataFrame, status: DataFrame) -> DataFrame:
+    """Ungrouped events, and those on their group's first date where every membership row has one.
+
+    ``_k`` is the group's number of joined events, NULL for ungrouped ones.
+    Most adverts have no group, so these rows skip the joins by group, in
+    which they would all share one key.
+    """
+    joined = _events_with_groups(events, status)
+    grouped = joined.where(F.col(GROUP).isNotNull())
+    k = grouped.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_k"))
+    whole = (group_stats(status.where(F.col(GROUP).isNotNull())).select(GROUP, "_rows", "_first_date")
+             .join(k, GROUP).where(F.col("_rows") == F.col("_k")).drop("_rows"))
+    kept = grouped.join(whole, GROUP).where(F.col(DATE) == F.col("_first_date")).drop("_first_date")
+    alone = joined.where(F.col(GROUP).isNull()).withColumn("_k", F.lit(None).cast("long"))
+    return alone.unionByName(kept)
+
+
 def listings_added(fact: DataFrame, status: DataFrame, ctx: RunContext,
                    dates: DataFrame | None = None) -> DataFrame:
     """Adverts first seen after the baseline, with the whole-group rule and a lookup link.
@@ -159,47 +176,44 @@ def listings_added(fact: DataFrame, status: DataFrame, ctx: RunContext,
     """
     adds = (first_sighting_rows(fact).where(F.col(DATE) != min_date(fact, dates))
             .select(*EVENT_COLUMNS))
-    joined = _events_with_groups(adds, status)
-    k = joined.where(F.col(GROUP).isNotNull()).groupBy(GROUP).agg(F.count(F.lit(1)).alias("_k"))
-    stats = group_stats(status).where(F.col(GROUP).isNotNull()).select(GROUP, "_rows", "_first_date")
-    out = (joined.join(k, GROUP, "left").join(stats, GROUP, "left")
-           .where(F.col(GROUP).isNull()
-                  | ((F.col("_rows") == F.col("_k")) & (F.col(DATE) == F.col("_first_date"))))
-           .withColumn("duplicate_adverts_added_count",
-                       F.coalesce(F.col("_k"), F.lit(0)).cast("long")))
+    out = _whole_group_events(adds, status).withColumn(
+        "duplicate_adverts_added_count", F.coalesce(F.col("_k"), F.lit(0)).cast("long"))
     out = stamp_audit(out.select(*EVENT_COLUMNS, GROUP, "duplicate_adverts_added_count"), ctx)
     return out.select(*EVENT_COLUMNS, "dbt_loaded_at_utc", "dbt_job_id", GROUP,
                       "duplicate_adverts_added_count",
                       lookup_link(CODE, ctx.url_prefix).alias("lookup_link")).distinct()
 
 
-def listings_removed(fact: DataFrame, status: DataFrame, ctx: RunContext,
-                     dates: DataFrame | None = None) -> DataFrame:
+def removal_events(fact: DataFrame, status: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Adverts last seen before the latest date, with the published whole-group rule.
 
     As published, a grouped removal needs every membership row of the group
     to be a removal and this advert's last date to equal the group's *first*
-    date, and each such row is repeated once per joined row of its group.
+    date, and counts ``_times``: once per joined row of its group.
     """
     rems = (last_sighting_rows(fact).where(F.col(DATE) != max_date(fact, dates))
             .select(*EVENT_COLUMNS))
-    joined = _events_with_groups(rems, status)
-    k = joined.where(F.col(GROUP).isNotNull()).groupBy(GROUP).agg(F.count(F.lit(1)).alias("_k"))
-    stats = group_stats(status).where(F.col(GROUP).isNotNull()).select(GROUP, "_rows", "_first_date")
-    rows = (joined.join(k, GROUP, "left").join(stats, GROUP, "left")
-            .where(F.col(GROUP).isNull()
-                   | ((F.col("_rows") == F.col("_k")) & (F.col(DATE) == F.col("_first_date"))))
-            .withColumn("_times", F.when(F.col(GROUP).isNull(), F.lit(1)).otherwise(F.col("_k"))))
-    rows = _repeat(rows, F.col("_times"))
+    return _whole_group_events(rems, status).select(
+        *EVENT_COLUMNS, GROUP, F.coalesce(F.col("_k"), F.lit(1)).alias("_times"))
+
+
+def listings_removed(fact: DataFrame, status: DataFrame, ctx: RunContext,
+                     dates: DataFrame | None = None) -> DataFrame:
+    """The removals, each repeated as often as it counts (see ``removal_events``)."""
+    rows = _repeat(removal_events(fact, status, dates), F.col("_times"))
     return stamp_audit(rows.select(*EVENT_COLUMNS, GROUP), ctx).select(
         *EVENT_COLUMNS, "dbt_loaded_at_utc", "dbt_job_id", GROUP)
 
 
 def market_flow(fact: DataFrame, added: DataFrame, removed: DataFrame, ctx: RunContext,
                 dates: DataFrame | None = None) -> DataFrame:
-    """Rows added and removed per observed date, zero-filled, newest date first."""
+    """Rows added and removed per observed date, zero-filled, newest date first.
+
+    ``removed`` holds the reported rows, or the events with how often each counts.
+    """
     a = added.groupBy(DATE).agg(F.count(F.lit(1)).alias("properties_added"))
-    r = removed.groupBy(DATE).agg(F.count(F.lit(1)).alias("properties_removed"))
+    rows = F.sum("_times") if "_times" in removed.columns else F.count(F.lit(1))
+    r = removed.groupBy(DATE).agg(rows.alias("properties_removed"))
     flow = (observed_dates(fact, dates).join(a, DATE, "left").join(r, DATE, "left")
             .select(DATE,
                     F.coalesce(F.col("properties_added"), F.lit(0)).cast("long").alias("properties_added"),
