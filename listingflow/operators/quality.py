@@ -11,8 +11,12 @@ from listingflow.sources.readers import Sources
 
 
 def _profile(name: str, df: DataFrame, null_key: Column, dangling: Column) -> DataFrame:
-    """One row for one source; the distinct count and the dangling count are scalar subqueries."""
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+    """One row for one source; the distinct count and the dangling count are scalar subqueries.
+
+    Rows are told apart by a SHA-256 digest, so wide rows are not shuffled.
+    """
+    whole = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    distinct_rows = df.select(F.unhex(F.sha2(whole, 256))).distinct().agg(F.count(F.lit(1))).scalar()
     return df.agg(F.count(F.lit(1)).alias("rows"),
                   F.count_if(null_key).alias("null_keys")).select(
         F.lit(name).alias("source"), "rows",

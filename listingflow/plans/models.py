@@ -40,6 +40,9 @@ MODEL_LAYERS = {
     "market_flow": "reporting",
 }
 
+# Tables stored beside the models of a refresh, outside its manifest.
+SIDE_TABLES = ["undated_advert_rows", "unique_listings_latest_corrected"]
+
 # Inputs of each model, for reporting skipped models when one fails.
 MODEL_INPUTS = {
     "stage_listings": [], "stage_result_pages": [], "stage_scrape_loads": [],
@@ -115,10 +118,15 @@ class ModelGraph:
             "listings_removed": lambda: rep.listings_removed(
                 self["listing_snapshots"], self["duplicate_status"], ctx, dates=self.dates),
             "market_flow": lambda: rep.market_flow(
-                self["listing_snapshots"], self["listings_added"], self["listings_removed"], ctx,
-                dates=self.dates),
+                self["listing_snapshots"], self["listings_added"], self._removals(), ctx, dates=self.dates),
             # Unpublished helpers shared by several queries.
+            "removal_events": lambda: rep.removal_events(
+                self["listing_snapshots"], self["duplicate_status"], dates=self.dates),
             "memberships_distinct": lambda: stg.memberships_distinct(self["combine_memberships"]),
+            "undated_advert_rows": lambda: snap.undated_advert_rows(
+                sources.adverts, sources.result_pages, sources.scrape_loads),
+            "unique_listings_latest_corrected": lambda: rep.unique_listings_latest_corrected(
+                self["listing_snapshots"], self["memberships_distinct"], ctx, self.dates),
             "scrape_dates": self._scrape_dates,
         }
 
@@ -137,6 +145,10 @@ class ModelGraph:
         if name == "listing_snapshots":
             self._built.pop("scrape_dates", None)
 
+    def _removals(self) -> DataFrame:
+        """The published removals where they are stored, else events that carry their number of rows."""
+        return self["listings_removed" if "listings_removed" in self._replaced else "removal_events"]
+
     def _scrape_dates(self) -> DataFrame:
         """The fact table's dates: from the sources while the fact table is a plan, from its
         date column once a stored table stands in for it (a partition column, so only

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.context import ModelResult, RunContext
-from listingflow.plans.models import MODEL_INPUTS, MODEL_LAYERS, ModelGraph
+from listingflow.plans.models import MODEL_INPUTS, MODEL_LAYERS, SIDE_TABLES, ModelGraph
 from listingflow.sources.readers import Sources, read_sources
 
 FACT = "listing_snapshots"
 VIEW_LAYERS = {"staging"}
-# Models re-read from storage after publishing because several later models use them.
-REREAD = {"listing_snapshots", "duplicate_status", "combine_memberships", "distinct_pairs"}
+# Models re-read from storage after publishing because later models use them.
+REREAD = {"listing_snapshots", "duplicate_status", "combine_memberships", "distinct_pairs",
+          "listings_added", "listings_removed"}
 
 
 class RunFailed(RuntimeError):
@@ -116,6 +117,12 @@ def build_models(spark: SparkSession, sources: Sources, folder: str, ctx: RunCon
             failed.add(name)
             results.append(ModelResult(name, "error", seconds=time.monotonic() - started,
                                        message=f"{type(exc).__name__}: {exc}"))
+    for name in SIDE_TABLES if models is None and not failed else ():
+        try:
+            publish_table(graph[name], table_path(folder, name))
+        except Exception as exc:  # reported only when it fails, and then fails the run
+            failed.add(name)
+            results.append(ModelResult(name, "error", message=f"{type(exc).__name__}: {exc}"))
     if not failed:
         for name, df in views.items():
             publish_view(df, name)

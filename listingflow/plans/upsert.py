@@ -18,20 +18,13 @@ from listingflow.context import RunContext
 from listingflow.functions.scalar import scrape_date
 from listingflow.operators import snapshots as snap
 from listingflow.operators import staging as stg
+from listingflow.plans.storage import read_if_present
 from listingflow.sources.readers import Sources, read_sources
 
 LEDGER = "_covered_loads"
 DATE = "dlt_scrape_date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def snapshot_for_dates(sources: Sources, ctx: RunContext, dates: DataFrame | None) -> DataFrame:
     """The fact table restricted to ``dates`` (all dates when None); loads are filtered first."""
     loads = stg.stage_loads(sources.scrape_loads, ctx)
@@ -47,31 +40,28 @@ def dated_loads(sources: Sources) -> DataFrame:
             .select("load_id", scrape_date("inserted_at").alias(DATE)))
 
 
-def upsert_snapshot_dates(spark: SparkSession, sources: Sources, table: str, ctx: RunContext) -> DataFrame:
+def upsert_snapshot_dates(spark: SparkSession, sources: Sources, table: str, ctx: RunContext,
+                          changed: DataFrame | None = None) -> DataFrame:
     """Bring the snapshot table at ``table`` up to date with the loads in ``sources``.
 
-    Returns the dates rewritten (one row per date). The ledger is written
-    after the partitions, so an interrupted run is repeated in full next time.
+    ``changed`` names further dates to rebuild. Returns the dates rewritten
+    (one row per date). New loads are added to the ledger after the
+    partitions are written, and the ledger is never replaced, so a run that
+    stops at any point leaves loads to be covered again, not lost.
     """
-    loads = dated_loads(sources)
     ledger_path = f"{table.rstrip('/')}/{LEDGER}"
-    writer_conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(writer_conf, "static")
-    if _exists(spark, ledger_path) and _exists(spark, table):
-        covered = spark.read.parquet(ledger_path)
-        new_loads = loads.join(covered.select("load_id"), "load_id", "left_anti")
-        affected = new_loads.select(DATE).distinct().checkpoint(eager=True)
-        rebuilt = snapshot_for_dates(sources, ctx, affected)
-        spark.conf.set(writer_conf, "dynamic")
-        try:
-            rebuilt.hint("rebalance", DATE).write.mode("overwrite").partitionBy(DATE).parquet(table)
-        finally:
-            spark.conf.set(writer_conf, previous)
+    covered = read_if_present(spark, ledger_path)
+    if covered is None or read_if_present(spark, table) is None:
+        loads = dated_loads(sources).checkpoint()
+        affected, built, mode = loads.select(DATE).distinct(), snapshot_for_dates(sources, ctx, None), "static"
     else:
-        affected = loads.select(DATE).distinct().checkpoint(eager=True)
-        (snapshot_for_dates(sources, ctx, None).hint("rebalance", DATE)
-         .write.mode("overwrite").partitionBy(DATE).parquet(table))
-    loads.checkpoint(eager=True).write.mode("overwrite").parquet(ledger_path)
+        loads = dated_loads(sources).join(covered.select("load_id"), "load_id", "left_anti").checkpoint()
+        affected = loads.select(DATE)
+        affected = (affected if changed is None else affected.union(changed.select(DATE))).distinct().checkpoint()
+        built, mode = snapshot_for_dates(sources, ctx, affected), "dynamic"
+    (built.hint("rebalance", DATE).write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy(DATE).parquet(table))
+    loads.write.mode("append").parquet(ledger_path)
     return affected
 
 

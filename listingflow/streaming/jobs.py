@@ -9,12 +9,15 @@ used: the follow-up work is ordinary batch Spark on the drained data.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingflow.context import RunContext
 from listingflow.functions.scalar import scrape_date
 from listingflow.plans.refresh import run_refresh
+from listingflow.plans.storage import read_if_present
 from listingflow.plans.upsert import upsert_snapshot_dates
 from listingflow.schemas import SOURCE_SCHEMAS
 from listingflow.sources.readers import Sources
@@ -22,14 +25,6 @@ from listingflow.sources.readers import Sources
 DATE = "dlt_scrape_date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def source_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A file stream of one source: every Parquet file named ``<name>.parquet`` or inside that folder."""
     return (spark.readStream.schema(SOURCE_SCHEMAS[name])
@@ -49,8 +44,8 @@ def refresh_on_new_load(spark: SparkSession, location: str, target: str, ctx: Ru
     """Watch the load table as a stream; rebuild every model when a load not yet covered arrives.
 
     Consumed loads land in ``<target>/_stream/loads``. The loads covered by
-    the last successful rebuild are recorded in ``<target>/_stream/covered``,
-    written only after the rebuild succeeded: a failed rebuild leaves them
+    successful rebuilds are recorded in ``<target>/_stream/covered``,
+    added only after the rebuild succeeded: a failed rebuild leaves them
     uncovered, so the next run rebuilds again. Any new load triggers a full
     rebuild, even for an old date, because history is not append-only.
     Returns the consumed loads (load id and UTC scrape date).
@@ -60,16 +55,16 @@ def refresh_on_new_load(spark: SparkSession, location: str, target: str, ctx: Ru
     consumed = source_stream(spark, location, "scrape_loads").select(
         "load_id", scrape_date("inserted_at").alias(DATE))
     drain(consumed, landed, f"{base}/_checkpoints/loads")
-    seen = spark.read.parquet(landed) if _exists(spark, landed) else None
+    seen = read_if_present(spark, landed)
     if seen is None:
         return spark.createDataFrame([], f"load_id string, {DATE} date")
-    covered = spark.read.parquet(covered_path) if _exists(spark, covered_path) else None
-    fresh = seen if covered is None else seen.join(covered, "load_id", "left_anti")
-    if fresh.limit(1).count() > 0:
+    covered = read_if_present(spark, covered_path)
+    fresh = seen.select("load_id").distinct()
+    fresh = (fresh if covered is None else fresh.join(covered, "load_id", "left_anti")).checkpoint()
+    if not fresh.isEmpty():
         run_refresh(spark, location, target, ctx)
-        seen.select("load_id").distinct().checkpoint(eager=True) \
-            .write.mode("overwrite").parquet(covered_path)
-    return spark.read.parquet(landed).select("load_id", DATE)
+        fresh.write.mode("append").parquet(covered_path)
+    return seen.select("load_id", DATE)
 
 
 def append_snapshot_dates(spark: SparkSession, location: str, target: str, ctx: RunContext) -> DataFrame:
@@ -88,24 +83,21 @@ def append_snapshot_dates(spark: SparkSession, location: str, target: str, ctx:
     for name in ("adverts", "result_pages", "scrape_loads"):
         sink = f"{base}/_landing/{name}"
         drain(source_stream(spark, location, name), sink, f"{base}/_checkpoints/{name}")
-        landing[name] = (spark.read.schema(SOURCE_SCHEMAS[name]).parquet(sink) if _exists(spark, sink)
-                         else spark.createDataFrame([], SOURCE_SCHEMAS[name]))
+        landed = read_if_present(spark, sink)
+        landing[name] = spark.createDataFrame([], SOURCE_SCHEMAS[name]) if landed is None else landed
     empty = {n: spark.createDataFrame([], SOURCE_SCHEMAS[n])
              for n in ("additional_duplicates", "upload_duplicates", "upload_distinct")}
     sources = Sources(**landing, **empty)
     table = f"{base}/listing_snapshots"
     fingerprints_path = f"{base}/_fingerprints"
-    current = date_fingerprints(sources).checkpoint(eager=True)
-    if _exists(spark, fingerprints_path) and _exists(spark, table):
-        old = spark.read.parquet(fingerprints_path)
-        changed = current.join(old, [DATE, "rows", "digest"], "left_anti").select(DATE)
-        # Dates whose fingerprint changed are re-dated by forgetting their loads in the ledger.
-        from listingflow.plans.upsert import LEDGER
-        ledger_path = f"{table}/{LEDGER}"
-        ledger = spark.read.parquet(ledger_path).join(changed, DATE, "left_anti").checkpoint(eager=True)
-        ledger.write.mode("overwrite").parquet(ledger_path)
-    upsert_snapshot_dates(spark, sources, table, ctx)
-    current.write.mode("overwrite").parquet(fingerprints_path)
+    changed, known = date_fingerprints(sources), read_if_present(spark, fingerprints_path)
+    if known is not None:
+        # Fingerprints are added, never replaced: the newest of a date counts.
+        newest = known.groupBy(DATE).agg(F.max_by(F.struct("rows", "digest"), "written_at").alias("_f")).select(DATE, "_f.*")
+        changed = changed.join(newest, [DATE, "rows", "digest"], "left_anti")
+    changed = changed.checkpoint()
+    upsert_snapshot_dates(spark, sources, table, ctx, changed)
+    changed.withColumn("written_at", F.lit(time.time_ns())).write.mode("append").parquet(fingerprints_path)
     return spark.read.parquet(table).select("property_code", DATE, "_dlt_id", "dbt_loaded_at_utc",
                                             "dbt_job_id")
 
