@@ -10,15 +10,16 @@ from listingflow.operators.snapshots import CODE
 AGENCY = "contact_info__microsite_short_name"
 
 
-def approx_distinct_codes_per_agency(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct advert codes per agency over all history, by HyperLogLog++.
+def approx_distinct_codes_per_agency(fact: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Distinct advert codes per agency over all history, by HyperLogLog sketches.
 
-    At a relative standard deviation of 1% an estimate is off by more than
-    5% with negligible probability; small counts are exact (sparse sketch).
-    All agency-less rows form one row with agency NULL.
+    With 2^14 buckets the standard error is below 1%, so an estimate is off
+    by more than 5% with negligible probability. Sketches of few codes list
+    them and stay small, which suits the many small agencies. All agency-less
+    rows form one row with agency NULL.
     """
     return fact.groupBy(F.col(AGENCY).alias("agency")).agg(
-        F.approx_count_distinct(CODE, rsd).cast("double").alias("approx_codes"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(CODE, log_buckets)).cast("double").alias("approx_codes"))
 
 
 def approx_price_quantiles_latest(latest_inventory: DataFrame, accuracy: int = 10_000) -> DataFrame:

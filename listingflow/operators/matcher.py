@@ -20,7 +20,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +27,17 @@ from listingflow.functions.scalar import haversine_km
 from listingflow.operators.snapshots import CODE, last_sighting_rows
 
 AGENCY = "contact_info__microsite_short_name"
-FEATURES = ["price_gap", "price_missing", "distance_km", "place_missing", "size_gap",
+FEATURES = ["price_gap", "price_missing", "log_distance_km", "place_missing", "size_gap",
             "rooms_gap", "bathrooms_gap", "same_agency", "both_private"]
-HOLDOUT_BUCKETS = 5  # one pair in five, chosen by a hash of its codes, is held out
 
 
 @dataclass
 class TrainedMatcher:
-    model: PipelineModel
+    """``model`` is None where the labels lack a class; every pair then scores ``prior``."""
+
+    model: PipelineModel | None
     metrics: dict
+    prior: float
 
 
 def advert_profiles(fact: DataFrame) -> DataFrame:
@@ -57,14 +58,15 @@ def pair_features(pairs: DataFrame, profiles: DataFrame, a: str = "first_duplica
     place_ok = (F.col("a_latitude").isNotNull() & F.col("a_longitude").isNotNull()
                 & F.col("b_latitude").isNotNull() & F.col("b_longitude").isNotNull())
     dist = haversine_km("a_latitude", "a_longitude", "b_latitude", "b_longitude")
-    size_gap = (F.abs(F.col("a_size") - F.col("b_size"))
-                / F.greatest(F.col("a_size"), F.col("b_size")))
+    # NULL, as for an unknown size, where both sizes are 0.
+    size_gap = F.try_divide(F.abs(F.col("a_size") - F.col("b_size")).cast("double"),
+                            F.greatest(F.col("a_size"), F.col("b_size")).cast("double"))
     return x.select(
         *[c for c in pairs.columns],
         F.when(price_ok, F.abs(F.log(F.col("a_price")) - F.log(F.col("b_price")))).otherwise(0.0)
         .alias("price_gap"),
         (~price_ok).cast("double").alias("price_missing"),
-        F.when(place_ok, F.least(dist, F.lit(100.0))).otherwise(0.0).alias("distance_km"),
+        F.when(place_ok, F.log1p(dist)).otherwise(0.0).alias("log_distance_km"),
         (~place_ok).cast("double").alias("place_missing"),
         F.coalesce(size_gap, F.lit(1.0)).alias("size_gap"),
         F.coalesce(F.abs(F.col("a_rooms") - F.col("b_rooms")), F.lit(3)).cast("double").alias("rooms_gap"),
@@ -90,40 +92,63 @@ def labelled_pairs(distinct_members: DataFrame, verdict_pairs: DataFrame) -> Dat
     return positives.unionByName(negatives)
 
 
-def _holdout(df: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("first_duplicate", "second_duplicate"), F.lit(HOLDOUT_BUCKETS))
-    return df.withColumn("_holdout", bucket == 0)
+def _with_score(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Add ``score``, the probability of label 1, as a plain expression of the features.
+
+    A fitted regression keeps the session of its training summary, which
+    cannot be sent to tasks once the session has observed a metric.
+    """
+    _, scaler, regression = model.stages
+    margin = F.lit(float(regression.intercept))
+    for name, mean, spread, weight in zip(FEATURES, scaler.mean.toArray(), scaler.std.toArray(),
+                                          regression.coefficients.toArray()):
+        if spread > 0:
+            margin = margin + (F.col(name) - float(mean)) * float(weight / spread)
+    return features.withColumn("score", 1 / (1 + F.exp(-margin)))
+
+
+def _label_counts(data: DataFrame) -> dict[float, int]:
+    return {r["label"]: r["count"] for r in data.groupBy("label").count().collect()}
 
 
 def train_matcher(fact: DataFrame, distinct_members: DataFrame, verdict_pairs: DataFrame,
-                  reg_param: float = 0.01) -> TrainedMatcher:
-    """Fit the matcher on four fifths of the labelled pairs; report AUC on the rest."""
-    data = _holdout(pair_features(labelled_pairs(distinct_members, verdict_pairs),
-                                  advert_profiles(fact)))
-    data = data.checkpoint(eager=True)
+                  reg_param: float = 0.01, holdout: int = 5) -> TrainedMatcher:
+    """Fit the matcher to all labelled pairs.
+
+    The reported AUC is that of a first fit, which leaves out one pair in
+    ``holdout`` (by a hash of its codes), on the pairs left out. With no
+    labels, or labels of one class, there is nothing to fit: every pair
+    scores the share of positive labels, counting one more of each class.
+    """
+    bucket = F.pmod(F.xxhash64("first_duplicate", "second_duplicate"), F.lit(holdout))
+    data = (pair_features(labelled_pairs(distinct_members, verdict_pairs), advert_profiles(fact))
+            .withColumn("_holdout", bucket == 0).checkpoint(eager=True))
+    counts = _label_counts(data)
+    positives, negatives = counts.get(1.0, 0), counts.get(0.0, 0)
+    metrics = {"positives": float(positives), "negatives": float(negatives)}
+    prior = (positives + 1) / (positives + negatives + 2)
+    if not positives or not negatives:
+        return TrainedMatcher(None, metrics, prior)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                            maxIter=100, standardization=False),
     ])
-    train = data.where(~F.col("_holdout"))
-    model = pipeline.fit(train)
-    held = data.where(F.col("_holdout"))
-    counts = {r["label"]: r["n"] for r in data.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    metrics = {"positives": float(counts.get(1.0, 0)), "negatives": float(counts.get(0.0, 0))}
-    held_counts = held.groupBy("label").count().collect()
-    if len(held_counts) == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held))
-        metrics["holdout_auc"] = float(auc)
-    return TrainedMatcher(model=model, metrics=metrics)
+    train, held = data.where(~F.col("_holdout")), data.where(F.col("_holdout"))
+    if len(_label_counts(train)) == len(_label_counts(held)) == 2:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label")
+        metrics["holdout_auc"] = float(evaluator.evaluate(_with_score(pipeline.fit(train), held)))
+    return TrainedMatcher(pipeline.fit(data), metrics, prior)
 
 
 def matcher_summary(spark, trained: TrainedMatcher) -> DataFrame:
     """(term, value): the model's weights on standardised features, its intercept and its metrics."""
-    lr = trained.model.stages[-1]
-    rows = [(f"weight_{name}", float(w)) for name, w in zip(FEATURES, lr.coefficients.toArray())]
-    rows.append(("intercept", float(lr.intercept)))
+    rows = []
+    if trained.model:
+        lr = trained.model.stages[-1]
+        rows = [(f"weight_{name}", float(w)) for name, w in zip(FEATURES, lr.coefficients.toArray())]
+        rows.append(("intercept", float(lr.intercept)))
     rows.extend(sorted(trained.metrics.items()))
     return spark.createDataFrame(rows, "term string, value double")
 
@@ -131,7 +156,7 @@ def matcher_summary(spark, trained: TrainedMatcher) -> DataFrame:
 def score_pairs(trained: TrainedMatcher, pairs: DataFrame, fact: DataFrame) -> DataFrame:
     """Probability that each pair is one home. Pairs whose adverts lack a profile keep a NULL score."""
     keys = pairs.select("first_duplicate", "second_duplicate")
-    scored = trained.model.transform(pair_features(keys, advert_profiles(fact)))
-    scores = scored.select("first_duplicate", "second_duplicate",
-                           vector_to_array("probability")[1].alias("score"))
-    return keys.join(scores, ["first_duplicate", "second_duplicate"], "left")
+    if trained.model is None:
+        return keys.withColumn("score", F.lit(trained.prior))
+    scored = _with_score(trained.model, pair_features(keys, advert_profiles(fact)))
+    return keys.join(scored.select("first_duplicate", "second_duplicate", "score"),["first_duplicate", "second_duplicate"], "left")

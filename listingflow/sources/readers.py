@@ -1,9 +1,8 @@
 """Read the six raw sources with their declared schemas.
 
 A source is a Parquet file or folder named after it under a location
-(``<location>/<name>.parquet``), or a catalog table. A declared column
-missing from the physical file is an error: a silent NULL column would
-change every downstream result.
+(``<location>/<name>.parquet``). A declared column missing from its schema is
+an error: a silent NULL column would change every downstream result.
 """
 
 from __future__ import annotations

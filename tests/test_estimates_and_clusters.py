@@ -6,6 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from listingflow import jobs
+from listingflow.context import default_context
+from listingflow.operators import estimates, matcher
+from listingflow.operators.staging import canonical_verdicts
+from listingflow.plans.models import ModelGraph
+from tests.builders import make_sources
 
 
 def union_find(pairs):
@@ -35,6 +40,34 @@ def test_distinct_codes_per_agency_within_five_percent(spark, sf001):
         assert abs(got[agency] - n) <= 0.05 * n, agency
 
 
+def test_distinct_codes_of_thousands_of_small_agencies(spark):
+    fact = spark.range(60_000).selectExpr(
+        "cast(id % 4000 as string) as contact_info__microsite_short_name", "cast(id as string) as property_code")
+    got = estimates.approx_distinct_codes_per_agency(fact)
+    assert got.count() == 4000
+    assert got.where("abs(approx_codes - 15) > 0.05 * 15").count() == 0
+
+
+def _matched(spark, reviewed, verdicts):
+    """Scores of one pair of made-up adverts of size 0 after training on the given labels."""
+    adverts = [{"code": c, "date": 1, "size": 0.0, "price": 100.0 * c} for c in range(1, 9)]
+    g = ModelGraph(make_sources(spark, adverts, reviewed=reviewed, verdicts=verdicts, dates=(1,)), default_context())
+    trained = matcher.train_matcher(g.fact, g["memberships_distinct"], canonical_verdicts(g["stage_distinct_verdicts"]))
+    pairs = spark.createDataFrame([("7", "8")], "first_duplicate string, second_duplicate string")
+    assert matcher.matcher_summary(spark, trained).where("term = 'positives'").count() == 1
+    return [r.score for r in matcher.score_pairs(trained, pairs, g.fact).collect()]
+
+
+def test_matcher_without_labels_or_with_one_class(spark):
+    assert _matched(spark, [], []) == [0.5]
+    assert _matched(spark, [("1", "g"), ("2", "g")], []) == [pytest.approx(2 / 3)]
+
+
+def test_matcher_takes_sizes_of_zero(spark):
+    score, = _matched(spark, [("1", "g"), ("2", "g")], [("3", "5"), ("4", "6")])
+    assert 0 <= score <= 1
+
+
 def test_price_quantiles_within_rank_bounds(spark, sf001):
     inventory = jobs.unique_listings_latest(spark, sf001)
     full = jobs.graph(spark, sf001)["unique_listings_latest"].where(F.col("price").isNotNull())
