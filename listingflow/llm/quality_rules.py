@@ -45,15 +45,15 @@ def with_repeated_words(docs: DataFrame, words: str, into: str) -> DataFrame:
     Windows are compared by a 64-bit hash. Documents without a repeated
     window are settled by a set; only the others sort their windows.
     """
-    grams = F.transform(F.sequence(F.lit(1), F.size(words) - 2), lambda i: F.xxhash64(
-        F.element_at(words, i), F.element_at(words, i + 1), F.element_at(words, i + 2)))
+    grams = F.transform(F.slice(words, 1, F.size(words) - 2), lambda word, i: F.xxhash64(
+        word, F.get(words, i + 1), F.get(words, i + 2)))
     hashed = docs.withColumn("_grams", F.when(F.size(words) > 3, grams).otherwise(F.array().cast("array<long>")))
     again = F.size(F.array_distinct("_grams")) < F.size("_grams")
-    placed = F.array_sort(F.transform("_grams", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+    placed = F.sort_array(F.transform("_grams", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
     sorted_ = hashed.withColumn("_sorted", F.when(again, placed))
     twice = F.filter("_sorted", lambda x, i: (x["h"] == F.get("_sorted", i + 1)["h"])
                      | (F.when(i > 0, F.get("_sorted", i - 1)["h"]) == x["h"]))
-    starts = sorted_.withColumn("_starts", F.array_sort(F.transform(twice, lambda x: x["at"])))
+    starts = sorted_.withColumn("_starts", F.sort_array(F.transform(twice, lambda x: x["at"])))
     covered = F.aggregate("_starts", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")), lambda a, at: F.struct(
         (a["n"] + F.least(at - a["last"], F.lit(3))).alias("n"), at.alias("last")), lambda a: a["n"])
     return starts.withColumn(into, F.coalesce(covered, F.lit(0).cast("long"))).drop("_grams", "_sorted", "_starts")
@@ -82,7 +82,7 @@ def repetitive() -> Column:
 def rules(text: str = "text") -> dict[str, Column]:
     """The cascade's rules on texts: true where a document should go; a null or empty text passes them."""
     again, lines = repeated_lines(text)
-    visible = F.length(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SPACE, ""))
+    visible = F.length(F.translate(F.coalesce(F.col(text), F.lit("")), " \t\n\x0b\f\r", ""))
     letters = F.length(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[^\p{L}]+", ""))
     return {
         "symbols": 100 * count_of(SYMBOLS, text) > 8 * visible,
@@ -118,10 +118,10 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     found = rules(text)
     order = ordered(docs, found)
     passed = docs.where(~rejected(found, order)).withColumn("_row", F.struct(*docs.columns)).withColumn("_cut", words(text))
-    passed = passed.select("_row", "_cut").withColumn("n_words", F.size("_cut")).where(~too_short())
+    passed = passed.select("_row", "_cut").withColumn("n_words", F.size("_cut"))
     counted = with_repeated_words(passed, "_cut", "n_repeat_words")
     # A filter would be moved below the counting and repeat it; exploding a list of one or no row is not.
-    return counted.select(F.explode(F.when(~repetitive(), F.array("_row"))).alias("_row")).select("_row.*")
+    return counted.select(F.explode(F.when(~(too_short() | repetitive()), F.array("_row"))).alias("_row")).select("_row.*")
 
 
 def quality_report(spark, location: str) -> DataFrame:
