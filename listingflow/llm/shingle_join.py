@@ -4,17 +4,18 @@ Signatures follow PartEnum: within a band of set sizes, the domain of shingles
 is split into parts, and what a set holds in a subset of the parts is one
 signature. Similar sets share a signature:
 
-- Sets of up to 64 shingles use parts of one shingle. Similar sets differ in
-  at most a third of their shingles, so the first third and one more of the
-  parts that a set fills must hold a common one.
+- Sets of up to 64 shingles use parts of one shingle, from rare to common. A
+  set lacks at most a quarter of its shingles in a similar one, so the first
+  quarter and one more must hold a common one.
 - Larger sets use parts of about four shingles, and the first 64 parts. Each
   agrees for sets at the threshold with a chance above a quarter, so that
   they share none about once in 100 million pairs.
 
-Equal sets are joined first and stand as one. Where many sets share a
-signature, each is compared with the set that has the most company there, not
-with all others; sets outside its group go on to the next, until a round links
-nothing. Where few share one, all that are still apart are compared. Every link is confirmed on the texts themselves.
+Equal sets are joined first and stand as one. Where few sets share a signature,
+all that are apart are compared. Where many do, each is first compared with the
+set that has the most company there; sets outside its group go on to the next,
+until a round links nothing. What is then still apart is dealt out by two parts
+instead of one, and compared in full. Every link is confirmed on the texts.
 """
 
 from __future__ import annotations
@@ -55,15 +56,15 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
 
 
-def signatures(items: np.ndarray) -> np.ndarray:
+def signatures(items: np.ndarray) -> list[np.ndarray]:
     """Signatures of a set of hashes, for its own band of sizes and the next one if a similar set may lie there."""
     size, out = len(items), []
     if not size:
-        return items
+        return out
     band = 1 << (size - 1).bit_length()
     for top in [band] + [2 * band] * (4 * size > 3 * band):
         if top <= SMALL:
-            out.append(mixed(items[:size // 3 + 1] ^ np.uint64(top)))
+            out.append(mixed(items ^ np.uint64(top)))
             continue
         parts = (items >> np.uint64(32)) * np.uint64(max(top // 4, 51)) >> np.uint64(32)
         # Items are sorted, and so are their parts.
@@ -71,13 +72,13 @@ def signatures(items: np.ndarray) -> np.ndarray:
         content = np.add.reduceat(items, first)
         used = parts[first] < PARTS
         out.append(mixed(content[used] ^ mixed(parts[first][used] * np.uint64(1 << 32) + np.uint64(top))))
-    return np.concatenate(out)
+    return out
 
 
 def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, n_shingles, _set, _signatures); texts without words have a null set."""
+    """(key, n_shingles, _set, _signatures by band); texts without words have a null set."""
     schema = T.StructType([docs.schema[key], T.StructField("n_shingles", T.LongType()), T.StructField("_set", T.BinaryType()),
-                           T.StructField("_signatures", T.ArrayType(T.LongType(), False))])
+                           T.StructField("_signatures", T.ArrayType(T.ArrayType(T.LongType(), False), False))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,9 +88,11 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                 sizes.append(len(items))
                 # Two sums of differently mixed items name a set.
                 names.append(np.array([items.sum(), mixed(items + np.uint64(1)).sum()], np.uint64).tobytes() if len(items) else None)
-                marks.append(signatures(items).view(np.int64))
-            ends = np.cumsum([0, *map(len, marks)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *marks])))
+                marks.append(signatures(items))
+            bands = [band.view(np.int64) for found in marks for band in found]
+            lists = pa.array(np.concatenate([np.empty(0, np.int64), *bands]))
+            for inner in (bands, marks):
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, inner)]).astype(np.int32)), lists)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), lists], schema.names)
 
     return docs.select(key, text).mapInArrow(run, schema)
@@ -112,16 +115,45 @@ def _similar(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, T.StructType([pairs.schema["one"], pairs.schema["other"]]))
 
 
-def _groups(shared: DataFrame, texts: DataFrame) -> DataFrame:
-    """(_rep, component) of the sets that have links. ``shared`` lists the sets of each signature by place.
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The similar ones of some (one, other) pairs."""
+    paired = (pairs.distinct().join(texts.select(F.col("_rep").alias("one"), F.col("_text").alias("_one")), "one")
+              .join(texts.select(F.col("_rep").alias("other"), F.col("_text").alias("_other")), "other"))
+    return _similar(paired.select("one", "other", "_one", "_other")).checkpoint()
+
+
+def _components(links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("one", "other")).alias("_rep"), F.struct("one", "other").alias("edge"))
+    return components(ends, "_rep")
+
+
+def _apart(marks: DataFrame, groups: DataFrame) -> DataFrame:
+    """The (one, other) pairs of different groups that share a crowded signature and one more."""
+    placed = marks.join(groups, "_rep", "left").withColumn("_group", F.coalesce("component", "_rep")).drop("component")
+    crowded = placed.where(F.col("_first") & (F.col("_company") > FEW))
+    mixed_ones = crowded.groupBy("_signature").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most")).where("_least <> _most")
+    crowded = crowded.join(mixed_ones.select("_signature"), "_signature", "left_semi")
+    more = marks.select("_rep", "_band", F.col("_signature").alias("_next"), F.col("_later").alias("_still"))
+    both = (crowded.join(more, ["_rep", "_band"]).where("_still < _later")
+            .select(F.xxhash64("_signature", "_next").alias("_both"), "_rep", "_group", "n_shingles").checkpoint())
+    mixed_ones = both.groupBy("_both").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most")).where("_least <> _most")
+    both = both.join(mixed_ones.select("_both"), "_both", "left_semi")
+    others = both.select("_both", F.col("_rep").alias("other"), F.col("_group").alias("_theirs"), F.col("n_shingles").alias("_size"))
+    return (both.join(others, "_both").where("_group < _theirs and 4 * least(n_shingles, _size) >= 3 * greatest(n_shingles, _size)")
+            .select(F.col("_rep").alias("one"), "other"))
+
+
+def _groups(marks: DataFrame, texts: DataFrame) -> DataFrame:
+    """(_rep, component) of the sets that have links. ``marks`` lists the sets of each signature by place.
 
     In round n, the n-th set of each signature is compared with the later ones
     outside its group. From the second round on, signatures of a few sets
-    compare all that are still apart.
+    compare all that are still apart. After a round without links, so do the
+    others, by pairs of signatures.
     """
     links, groups, place = None, None, 1
     while True:
-        placed = shared.where(F.col("_place") >= place)
+        placed = marks.where(F.col("_first") & (F.col("_place") >= place))
         if groups is not None:
             placed = placed.join(groups, "_rep", "left")
         placed = placed.select("_signature", "_place", "_company", "_rep", (F.coalesce("component", "_rep") if groups is not None else F.col("_rep")).alias("_group"))
@@ -129,15 +161,27 @@ def _groups(shared: DataFrame, texts: DataFrame) -> DataFrame:
         turn = turn | (F.col("_company") <= FEW) if place == 2 else turn
         hubs = placed.where(turn).select("_signature", F.col("_rep").alias("other"), F.col("_group").alias("_theirs"), F.col("_place").alias("_before"))
         rest = placed.join(hubs, "_signature").where("_place > _before and _group <> _theirs")
-        pairs = rest.select(F.col("_rep").alias("one"), "other").distinct()
-        paired = (pairs.join(texts.select(F.col("_rep").alias("one"), F.col("_text").alias("_one")), "one")
-                  .join(texts.select(F.col("_rep").alias("other"), F.col("_text").alias("_other")), "other"))
-        found = _similar(paired.select("one", "other", "_one", "_other")).checkpoint()
+        found = _linked(rest.select(F.col("_rep").alias("one"), "other"), texts)
         if place > 1 and found.isEmpty():
-            return groups
+            return _components(links.unionByName(_linked(_apart(marks, groups), texts)))
         links, place = found if links is None else links.unionByName(found), place + 1
-        ends = links.select(F.explode(F.array("one", "other")).alias("_rep"), F.struct("one", "other").alias("edge"))
-        groups = components(ends, "_rep")
+        groups = _components(links)
+
+
+def _ordered(reps: DataFrame) -> DataFrame:
+    """Signatures that sets share, with how many of a set's own are more common (_later).
+
+    Of small sets, only those stay that can be the first two in common with a
+    similar set; _first tells which can be the first.
+    """
+    bands = reps.select("_rep", "n_shingles", F.posexplode("_signatures").alias("_band", "_all"))
+    marks = bands.select("_rep", "n_shingles", "_band", F.explode("_all").alias("_signature"))
+    shared = marks.withColumn("_company", F.count(F.lit(1)).over(Window.partitionBy("_signature"))).where("_company > 1")
+    common = Window.partitionBy("_rep", "_band").orderBy(F.desc("_company"), "_signature")
+    small = F.col("n_shingles") <= F.when(F.col("_band") == 0, SMALL).otherwise(SMALL // 2)
+    least = F.when(small, F.col("n_shingles") - F.expr("n_shingles div 4")).otherwise(1)
+    return (shared.withColumn("_later", F.row_number().over(common) - 1).withColumn("_popular", F.sum("_company").over(Window.partitionBy("_rep", "_band")))
+            .where(F.col("_later") + 2 >= least).withColumn("_first", F.col("_later") + 1 >= least))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,15 +192,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     sets = shingle_sets(docs, key, text).checkpoint()
     filled = sets.where(F.col("_set").isNotNull())
-    reps = filled.groupBy("_set").agg(F.min(key).alias("_rep"), F.first("_signatures").alias("_signatures"))
-    marks = reps.select("_rep", F.explode("_signatures").alias("_signature"))
-    company = F.count(F.lit(1)).over(Window.partitionBy("_signature"))
-    shared = marks.withColumn("_company", company).where("_company > 1").checkpoint()
-    popular = shared.groupBy("_rep").agg(F.sum("_company").alias("_popular"))
-    place = F.row_number().over(Window.partitionBy("_signature").orderBy(F.desc("_popular"), "_rep"))
-    shared = shared.join(popular, "_rep").select("_rep", "_signature", "_company", place.alias("_place")).checkpoint()
-    texts = docs.select(F.col(key).alias("_rep"), F.col(text).alias("_text")).join(popular.select("_rep"), "_rep", "left_semi")
-    named = reps.select("_set", "_rep").join(_groups(shared, texts), "_rep", "left").select("_set", F.coalesce("component", "_rep").alias("component_id"))
+    reps = filled.groupBy("_set").agg(F.min(key).alias("_rep"), F.first("n_shingles").alias("n_shingles"), F.first("_signatures").alias("_signatures"))
+    alike = Window.partitionBy("_signature", "_first")
+    marks = (_ordered(reps).withColumn("_place", F.row_number().over(alike.orderBy(F.desc("_popular"), "_rep")))
+             .withColumn("_company", F.count(F.lit(1)).over(alike)).where("_company > 1 or not _first").drop("_popular").checkpoint())
+    texts = docs.select(F.col(key).alias("_rep"), F.col(text).alias("_text")).join(marks.where("_first").select("_rep"), "_rep", "left_semi")
+    named = reps.select("_set", "_rep").join(_groups(marks, texts), "_rep", "left").select("_set", F.coalesce("component", "_rep").alias("component_id"))
     alone = sets.where(F.col("_set").isNull()).select(key, "n_shingles", F.col(key).alias("component_id"))
     return filled.join(named, "_set").select(key, "n_shingles", "component_id").unionByName(alone)
 

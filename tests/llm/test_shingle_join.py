@@ -56,5 +56,20 @@ def test_groups_match_all_pairs(spark, data_dir_texts):
         assert got == _expected(texts)
 
 
+def test_pairs_in_a_crowd_with_a_common_phrase(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    phrase, texts = [word() for _ in range(9)], []
+    for _ in range(400):  # pairs that differ in the last word only
+        own = [word(), word()]
+        texts += [" ".join([*phrase, *own, word()]) for _ in range(2)]
+    # All runs of words are common here: five slots of a form, each with one of three long entries.
+    entries = [[" ".join(word() for _ in range(9)) for _ in range(3)] for _ in range(5)]
+    texts += [" ".join(rng.choice(slot) for slot in entries) + " " + word() for _ in range(150)]
+    texts = dict(enumerate(texts))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in join.similar_groups(docs).collect()} == _expected(texts)
+
+
 def test_empty_table(spark):
     assert join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
