@@ -13,11 +13,17 @@ the surroundings of equal anchors are compared:
    sort in which two suffixes are compared by a binary search for their common
    extension on prefix hashes. Neighbours with a long enough extension and an
    equal left side are equal strings, which is confirmed on the bytes.
+
+A frequent string can give very many anchors one hash. These are dealt out by
+the ``SIDE`` bytes after the anchor and again by those before it, since every
+string of ``LENGTH`` bytes holds one of the two in full. Where that still leaves
+a crowd, the first place of each string is found by an aggregate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +38,9 @@ from listingflow.plans.storage import require_checkpoint_dir
 LENGTH = 100
 GRAM = 32
 LEFT = LENGTH - GRAM  # a string that holds an anchor begins at most so far before it
+SIDE = LEFT // 2
+#: Surroundings of up to so many anchors are sorted in one task's memory.
+CROWD = 20_000
 _PART = 1 << 20
 _BATCH = 8192
 
@@ -213,6 +222,43 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(pa.Table.from_batches(waiting))
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and digest of the strings that hold an anchor and the side by which it was dealt out."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            out = []
+            for name, key, at, left, after, around in zip(*(batch.slice(start, 500).column(c).to_pylist() for c in ("_id", "_key", "at", "left", "after", "around"))):
+                least, most = (0, LEFT - SIDE) if after else (SIDE, LEFT)
+                for offset in range(max(least, LENGTH - len(around) + left), min(most, left) + 1):
+                    string = around[left - offset:left - offset + LENGTH]
+                    out.append((name, key, at - offset, blake2b(string, digest_size=16).digest()))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                                                 ["_id", "_key", "begin", "string"])
+
+
+def _crowded_spans(around: DataFrame) -> DataFrame:
+    """Repeated spans among the surroundings of anchors whose hash has a crowd."""
+    after = F.expr(f"substring(around, left + {GRAM + 1}, {SIDE})")
+    before = F.expr(f"substring(around, left - {SIDE - 1}, {SIDE})")
+    sides = F.array(F.when(F.length("around") - F.col("left") >= GRAM + SIDE, F.struct(F.lit(True).alias("after"), F.xxhash64("gram", F.lit(1), after).alias("gram"))),
+                    F.when(F.col("left") >= SIDE, F.struct(F.lit(False).alias("after"), F.xxhash64("gram", F.lit(0), before).alias("gram"))))
+    dealt = (around.withColumn("_side", F.explode(F.array_compact(sides)))
+             .select("_id", "_key", "at", "_side.gram", "left", "around", "_side.after").checkpoint())
+    sizes = dealt.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    alone, crowds = sizes.where("n = 1"), sizes.where(F.col("n") > CROWD)
+    few = dealt.join(alone.unionByName(crowds).select("gram"), "gram", "left_anti").drop("after")
+    sorted_ones = _in_order(few).mapInArrow(_compared, _SPAN)
+    strings = dealt.join(crowds.select("gram"), "gram", "left_semi").mapInArrow(_strings, "_id long, _key long, begin long, string binary")
+    first = strings.groupBy("string").agg(F.min(F.struct("_id", "_key", "begin")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = strings.join(first, "string").where(F.struct("_id", "_key", "begin") > F.col("first"))
+    return sorted_ones.unionByName(again.select("_id", "_key", "begin", (F.col("begin") + LENGTH).alias("end")))
+
+
+def _in_order(around: DataFrame) -> DataFrame:
+    return around.select("_id", "_key", "at", "gram", "left", "around").repartition("gram").sortWithinPartitions("gram", "_id", "_key", "at")
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(_id, _key, begin, end): byte spans of ``texts`` that occur earlier; they may overlap."""
     require_checkpoint_dir(texts.sparkSession)
@@ -222,11 +268,17 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     # Rows of one document that is listed twice share a rank, so they do not repeat each other.
     judged = (_anchor_rows(texts.select(*key, "_text")).repartition("gram").withColumn("place", F.rank().over(alike))
               .withColumn("mixed", F.min("around").over(same) != F.max("around").over(same))
+              .withColumn("crowded", F.count(F.when(F.col("place") == 1, 1)).over(same) > CROWD)
               .where("place > 1 or mixed").checkpoint())
     whole = judged.where("place > 1").select(*key, F.greatest(F.col("at") - LEFT, F.lit(0)).alias("begin"), (F.col("at") + LENGTH).alias("end"))
-    partly = judged.where("place = 1").groupBy(*key).agg(F.collect_set(F.struct("at", "gram")).alias("_anchors"))
-    around = _surroundings(texts.join(partly, key)).repartition("gram").sortWithinPartitions("gram", *key, "at")
-    return whole.unionByName(around.mapInArrow(_compared, _SPAN))
+
+    def around(rows: DataFrame) -> DataFrame:
+        return _surroundings(texts.join(rows.groupBy(*key).agg(F.collect_set(F.struct("at", "gram")).alias("_anchors")), key))
+
+    partly = judged.where("place = 1")
+    spans = whole.unionByName(_in_order(around(partly.where("not crowded"))).mapInArrow(_compared, _SPAN))
+    crowded = partly.where("crowded")
+    return spans if crowded.isEmpty() else spans.unionByName(_crowded_spans(around(crowded)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

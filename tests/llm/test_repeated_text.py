@@ -1,6 +1,7 @@
 """Removed bytes against a plain search over all strings, on texts full of overlapping repeats."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -43,6 +44,33 @@ def test_removed_bytes_match_a_plain_search(spark, data_dir_texts, monkeypatch):
         assert not wrong, (len(wrong), wrong[:5], got.get(wrong[0], "")[:3], expected[wrong[0]][:3])
 
 
+def test_no_task_sorts_a_crowd_of_anchors(spark, monkeypatch):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    line = "made up for the test: this line stands in every text, "
+    ends = [" ".join(word() for _ in range(9)) for _ in range(30)]
+    texts = {i: rng.choice(ends)[rng.randint(0, 9):] + line + rng.choice(ends)[:rng.randint(20, 60)] + word() for i in range(400)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    compare = repeats._compared
+
+    def bounded(most):
+        def run(batches):
+            def counted():
+                sizes = Counter()
+                for batch in batches:
+                    sizes.update(batch.column("gram").to_pylist())
+                    assert max(sizes.values(), default=0) <= most, "a crowd of anchors in one task"
+                    yield batch
+            yield from compare(counted())
+        return run
+
+    for most in (100, 5):  # anchors dealt out by their sides, and strings settled by an aggregate
+        monkeypatch.setattr(repeats, "CROWD", most, raising=False)
+        monkeypatch.setattr(repeats, "_compared", bounded(most))
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.cut_repeats(docs).collect()}
+        assert got == _expected(texts)
+
+
 def test_suffixes_are_sorted_within_groups():
     rng = np.random.default_rng(1)
     suffixes = rng.integers(0, 2, (400, 7)).astype(np.uint8)
