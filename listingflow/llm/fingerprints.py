@@ -4,7 +4,9 @@ Every run of ``GRAM`` words is hashed, every window of ``WINDOW`` runs keeps
 its smallest hash (the rightmost of equals), and a fingerprint lists the kept
 hashes with their positions. Two documents that share a passage of ``GRAM +
 WINDOW - 1`` words therefore share a hash, and the positions tell where.
-Stretches without white space count as words of ``LONGEST_WORD`` characters.
+In a stretch of over ``LONGEST_WORD`` characters without white space, a word of
+that length begins at every character, so that matches do not depend on where
+the stretch begins.
 
 Hashes have 40 bits and positions 24, in one number that sorts by hash and
 then from right to left. In texts of over 16.7 million words, positions start
@@ -20,6 +22,7 @@ from pyspark.sql.window import Window
 GRAM = 5
 WINDOW = 16  # a power of two
 LONGEST_WORD = 16
+_WORDS = r"(?=(S{1,%d}))(?:(?<!S)S{1,%d}(?!S)|S)".replace("S", r"[^ \t\n\x0B\f\r]") % (LONGEST_WORD, LONGEST_WORD)
 _POSITIONS = (1 << 24) - 1
 #: Documents in one block of neighbours, and the most blocks.
 BLOCK_DOCUMENTS = 1000
@@ -28,7 +31,7 @@ MOST_BLOCKS = 100_000
 
 def with_marks(docs: DataFrame, text: str, into: str) -> DataFrame:
     """``docs`` with the fingerprint of a text column as an array of numbers; null and empty texts have none."""
-    out = docs.withColumn("_w", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"([^ \t\n\x0B\f\r]{1,%d})" % LONGEST_WORD)))
+    out = docs.withColumn("_w", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_WORDS)))
     hashed = F.transform("_w", lambda w, i: F.xxhash64(w, *(F.get("_w", i + k) for k in range(1, GRAM))).bitwiseAND(~_POSITIONS)
                          .bitwiseOR(F.lit(_POSITIONS) - i.bitwiseAND(_POSITIONS)))
     whole = lambda array, length: F.slice(array, 1, F.greatest(F.size(array) - (length - 1), F.lit(1)))

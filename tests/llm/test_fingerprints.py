@@ -38,6 +38,14 @@ def test_shared_passage_of_twenty_words_is_found(spark):
     assert {m >> 24 for m in a} & {m >> 24 for m in b}
 
 
+def test_shared_passage_without_white_space_is_found_at_any_offset(spark):
+    rng = random.Random(9)
+    text = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))  # made up for the test
+    passage = text(35)
+    first, *others = _marks(spark, [text(40 + offset) + passage + text(50) for offset in range(17)])
+    assert all({m >> 24 for m in first} & {m >> 24 for m in marks} for marks in others)
+
+
 def test_next_row_follows_ascending_keys(spark, monkeypatch):
     monkeypatch.setattr(fp, "BLOCK_DOCUMENTS", 3)
     rng = random.Random(6)
