@@ -17,7 +17,7 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 from operator import add
 
@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from listingflow.llm.batches import with_columns
+
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words of up to so many letters are remembered, and so many of them.
 WORD_LETTERS, WORDS = 64, 1 << 18
-_ROWS = 500
 _NEVER = (float("inf"), -1)
 
 codecs.register_error("mark_each_byte", lambda error: ("�", error.start + 1))
@@ -137,18 +138,6 @@ def coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
-def _with_column(rows: DataFrame, name: str, kind: T.DataType, make) -> DataFrame:
-    """``rows`` with a column that ``make`` computes from batches of a few hundred rows; one of that name is replaced."""
-    kept = [f for f in rows.schema.fields if f.name != name]
-    schema = T.StructType([*kept, T.StructField(name, kind)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
-            yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), make(part)], schema.names)
-
-    return rows.mapInArrow(run, schema)
-
-
 def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with an array of the ids of each whole text, without begin and end ids.
 
@@ -156,30 +145,31 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids")
     ``ids`` is replaced; all others, the text included, are kept, and so are
     repeated rows.
     """
-    def make(part: pa.RecordBatch) -> pa.Array:
+    def make(part: pa.RecordBatch) -> list[pa.Array]:
         encoded = [coder(model).encode(t.as_py() or "") for t in part.column(text)]
         ends = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+        return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(encoded), np.int32)))]
 
-    return _with_column(docs, ids, T.ArrayType(T.IntegerType()), make)
+    return with_columns(docs, {ids: T.ArrayType(T.IntegerType())}, make)
 
 
 def decode(encoded: DataFrame, model: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """``encoded`` with the text of the ids; a null array gives an empty text."""
-    def make(part: pa.RecordBatch) -> pa.Array:
-        return pa.array([coder(model).decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in part.column(ids)], pa.string())
+    def make(part: pa.RecordBatch) -> list[pa.Array]:
+        lists = part.column(ids)
+        return [pa.array([coder(model).decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in lists], pa.string())]
 
-    return _with_column(encoded, into, T.StringType(), make)
+    return with_columns(encoded, {into: T.StringType()}, make)
 
 
 def check(encoded: DataFrame, model: bytes, text: str = "text", ids: str = "ids", into: str = "as_library") -> DataFrame:
     """``encoded`` with a flag that tells whether the sentencepiece library gives the same ids."""
-    def make(part: pa.RecordBatch) -> pa.Array:
+    def make(part: pa.RecordBatch) -> list[pa.Array]:
         texts = [t or "" for t in part.column(text).to_pylist()]
         expected = coder(model).library.encode(texts, num_threads=1)
-        return pa.array([(x.values.to_numpy().tolist() if x.is_valid else []) == e for x, e in zip(part.column(ids), expected)], pa.bool_())
+        return [pa.array([(x.values.to_numpy().tolist() if x.is_valid else []) == e for x, e in zip(part.column(ids), expected)], pa.bool_())]
 
-    return _with_column(encoded, into, T.BooleanType(), make)
+    return with_columns(encoded, {into: T.BooleanType()}, make)
 
 
 def piece_digests(spark, location: str) -> DataFrame:
