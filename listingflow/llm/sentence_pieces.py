@@ -4,10 +4,10 @@ Encoding keeps an agenda of adjacent symbol pairs. The pair whose joined text
 has the highest score is merged first, the leftmost among equal ones, until no
 pair forms a piece. Letters that no piece covers are written as bytes.
 
-Where no piece holds a space mark after another letter, no merge crosses the
-start of a word. Texts are then cut there and each different word meets the
-agenda once; for other vocabularies the whole text is one agenda. ``check``
-compares ids with those of the sentencepiece library.
+Letters that no longer piece contains take part in no merge, and no merge
+crosses the start of a word. Texts are cut at both, and each different stretch
+meets the agenda once. For every Arrow batch, what met it is compared with the
+sentencepiece library.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterable
 from functools import lru_cache
 from operator import add
 
@@ -32,9 +31,9 @@ from listingflow.llm.batches import with_columns
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Words of up to so many letters are remembered, and so many of them.
+#: Words of up to so many letters are remembered, and about so many of them.
 WORD_LETTERS, WORDS = 64, 1 << 18
-_NEVER = (float("inf"), -1)
+_NEVER = 1 << 30
 
 codecs.register_error("mark_each_byte", lambda error: ("�", error.start + 1))
 
@@ -45,6 +44,22 @@ def read_model(folder: str | None = None, name: str = MODEL_FILE) -> bytes:
         return file.read()
 
 
+class _Known(dict):
+    """Ids by word. An unknown word meets the agenda and is noted for the check."""
+
+    def __init__(self, coder: PieceCoder):
+        super().__init__()
+        self.coder = coder
+
+    def __missing__(self, word: str) -> bytes:
+        short = len(word) <= WORD_LETTERS
+        ids = self.coder.merged_word(word) if short else self.coder.merged(word)
+        self.coder.unchecked.append((word, ids))
+        if short:
+            self[word] = ids
+        return ids
+
+
 class PieceCoder:
     """Encodes and decodes by the pieces and scores of one model."""
 
@@ -57,30 +72,51 @@ class PieceCoder:
         if len(in_bytes) != 256 or any(map(self.library.is_unused, numbers)):
             raise ValueError("the model must have a piece for each byte and no unused pieces")
         self.bytes = {int(names.pop(i)[3:5], 16): i for i in in_bytes}
-        self.pieces = {name: (-self.library.get_score(i), i) for i, name in names.items()}
+        self.ids = {name: i for i, name in names.items()}
+        scores = {i: -self.library.get_score(i) for i in names}
+        ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values())))}
+        self.ranks = {name: ranks[scores[i]] for i, name in names.items()}
         self.surfaces = [b""] * len(numbers)
-        for name, (_, i) in self.pieces.items():
+        for name, i in self.ids.items():
             self.surfaces[i] = name.replace(SPACE, " ").encode()
         for value, i in self.bytes.items():
             self.surfaces[i] = bytes([value])
-        crossing = any(SPACE in name.lstrip(SPACE) for name in self.pieces)
-        self.words = None if crossing else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.remembered = lru_cache(maxsize=WORDS)(self.merged_word)
+        if self.library.normalize(" a  b ") != f"{SPACE}{SPACE}a{SPACE}{SPACE}b{SPACE}":
+            raise ValueError("the model must mark the start of a text and keep all white space")
+        merging = set().union(*(name for name in self.ids if len(name) > 1)) - {SPACE}
+        if "\n" in merging or any(SPACE in name.lstrip(SPACE) for name in self.ids):
+            raise ValueError("no piece may hold a line break or the end of one word and the start of the next")
+        letters = re.escape("".join(sorted(merging)))
+        self.words = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|[^{SPACE}{letters}]+")
+        self.known, self.unchecked = _Known(self), []
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
-        marked = self.library.normalize(text) if text else ""
-        if self.words is None:
-            return self.merged(marked)
-        return b"".join([self.remembered(w) if len(w) <= WORD_LETTERS else self.merged(w) for w in self.words.findall(marked)])
+        if not text:
+            return b""
+        marked = self.library.normalize(text)
+        return b"".join(map(self.known.__getitem__, self.words.findall(marked)))
+
+    def encode_batch(self, texts: list[str]) -> list[bytes]:
+        """The ids of some texts, once the library agrees on all that was merged for them."""
+        if len(self.known) > WORDS:
+            self.known.clear()
+        encoded = [self.encode(text) for text in texts]
+        merged, self.unchecked = self.unchecked, []
+        # The library starts a text with a mark. A line break merges with nothing, so its ids and the rest's are apart.
+        expected = self.library.encode(["\n" + word.replace(SPACE, " ") for word, _ in merged], num_threads=1)
+        for (word, ids), wanted in zip(merged, expected):
+            if array("i", wanted[2:]).tobytes() != ids:
+                raise ValueError(f"the library has other ids for {word!r}")
+        return encoded
 
     def merged(self, letters: str) -> bytes:
         """Ids of a stretch of normalised text, merged pair by pair in the order of scores."""
-        pieces, symbols = self.pieces, list(letters)
+        ranks, symbols = self.ranks, list(letters)
         size = len(symbols)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        agenda = [(pieces[joined][0], left, left + 1, joined)
-                  for left, joined in enumerate(map(add, symbols, symbols[1:])) if joined in pieces]
+        agenda = [(ranks[joined], left, left + 1, joined)
+                  for left, joined in enumerate(map(add, symbols, symbols[1:])) if joined in ranks]
         heapq.heapify(agenda)
         while agenda:
             _, left, right, joined = heapq.heappop(agenda)
@@ -93,19 +129,19 @@ class PieceCoder:
             if follower < size:
                 before[follower] = left
                 wider = joined + symbols[follower]
-                if wider in pieces:
-                    heapq.heappush(agenda, (pieces[wider][0], left, follower, wider))
+                if wider in ranks:
+                    heapq.heappush(agenda, (ranks[wider], left, follower, wider))
             if leader >= 0:
                 wider = symbols[leader] + joined
-                if wider in pieces:
-                    heapq.heappush(agenda, (pieces[wider][0], leader, left, wider))
-        return self.numbers(filter(None, symbols))
+                if wider in ranks:
+                    heapq.heappush(agenda, (ranks[wider], leader, left, wider))
+        return self.numbers([symbol for symbol in symbols if symbol])
 
     def merged_word(self, letters: str) -> bytes:
         """The same for a few letters: the agenda is a list beside the symbols, searched for its best pair each time."""
-        find, symbols = self.pieces.get, list(letters)
+        find, symbols = self.ranks.get, list(letters)
         agenda = [find(joined, _NEVER) for joined in map(add, symbols, symbols[1:])]
-        while agenda and (best := min(agenda)) is not _NEVER:
+        while agenda and (best := min(agenda)) < _NEVER:
             at = agenda.index(best)
             symbols[at] += symbols.pop(at + 1)
             del agenda[at]
@@ -115,16 +151,13 @@ class PieceCoder:
                 agenda[at - 1] = find(symbols[at - 1] + symbols[at], _NEVER)
         return self.numbers(symbols)
 
-    def numbers(self, symbols: Iterable[str]) -> bytes:
+    def numbers(self, symbols: list[str]) -> bytes:
         """The ids of symbols that are merged as far as they go."""
-        ids = array("i")
-        for symbol in symbols:
-            found = self.pieces.get(symbol)
-            if found:
-                ids.append(found[1])
-            else:
-                ids.extend([self.bytes[b] for b in symbol.encode()])
-        return ids.tobytes()
+        try:
+            return array("i", [self.ids[symbol] for symbol in symbols]).tobytes()
+        except KeyError:
+            spelled = ([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()] for s in symbols)
+            return array("i", [i for some in spelled for i in some]).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the space that encoding puts first; stray bytes become U+FFFD."""
@@ -146,7 +179,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids")
     repeated rows.
     """
     def make(part: pa.RecordBatch) -> list[pa.Array]:
-        encoded = [coder(model).encode(t.as_py() or "") for t in part.column(text)]
+        encoded = coder(model).encode_batch([t or "" for t in part.column(text).to_pylist()])
         ends = np.cumsum([0, *map(len, encoded)]) // 4
         return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(encoded), np.int32)))]
 
@@ -162,21 +195,11 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids", into: str = "deco
     return with_columns(encoded, {into: T.StringType()}, make)
 
 
-def check(encoded: DataFrame, model: bytes, text: str = "text", ids: str = "ids", into: str = "as_library") -> DataFrame:
-    """``encoded`` with a flag that tells whether the sentencepiece library gives the same ids."""
-    def make(part: pa.RecordBatch) -> list[pa.Array]:
-        texts = [t or "" for t in part.column(text).to_pylist()]
-        expected = coder(model).library.encode(texts, num_threads=1)
-        return [pa.array([(x.values.to_numpy().tolist() if x.is_valid else []) == e for x, e in zip(part.column(ids), expected)], pa.bool_())]
-
-    return with_columns(encoded, {into: T.BooleanType()}, make)
-
-
 def piece_digests(spark, location: str) -> DataFrame:
-    """Encode every document, check the ids and decode them: number of ids, digests of ids and text, and the check's result."""
+    """Encode and decode every document: number of ids, digests of the ids and of the decoded text."""
     model = read_model()
     docs = spark.read.parquet(f"{location}/documents.parquet").select("doc_id", "text")
-    back = decode(check(encode(docs, model), model).drop("text"), model)
+    back = decode(encode(docs, model).drop("text"), model)
     return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"), "as_library")
+                       F.sha2("decoded", 256).alias("decoded_sha256"))

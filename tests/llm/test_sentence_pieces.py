@@ -20,17 +20,18 @@ def test_ids_and_texts_match_the_library(spark, model, data_dir_texts):
     built = ["".join(rng.choices(LETTERS, k=rng.randint(0, 40))) for _ in range(2000)]
     texts = [None, "", " ", "a" * 3000, "中文" * 500, "the cat " * 2000, *built, *built[:3], *data_dir_texts]
     docs = spark.createDataFrame(list(enumerate(texts)), "n long, text string")
-    found = pieces.decode(pieces.check(pieces.encode(docs, model), model), model).collect()
+    found = pieces.decode(pieces.encode(docs, model), model).collect()
     assert len(found) == len(texts)
     for row in found:
         assert row.ids == library.encode(texts[row.n] or ""), texts[row.n]
         assert row.decoded == library.decode(row.ids)
-        assert row.as_library
 
 
-def test_check_notices_other_ids(spark, model):
-    encoded = spark.createDataFrame([("the cat", [1, 2]), ("the cat", None), ("", None)], "text string, ids array<int>")
-    assert [r.as_library for r in pieces.check(encoded, model).collect()] == [False, False, True]
+def test_check_notices_other_ids(model):
+    coder = pieces.PieceCoder(model)
+    coder.ids["▁then"] = 300
+    with pytest.raises(ValueError, match="other ids"):
+        coder.encode_batch(["the then that"])
 
 
 def test_decoding_any_ids(model):
