@@ -15,7 +15,12 @@ Equal sets are joined first and stand as one. Where few sets share a signature,
 all that are apart are compared. Where many do, each is first compared with the
 set that has the most company there; sets outside its group go on to the next,
 until a round links nothing. What is then still apart is dealt out by two parts
-instead of one, and compared in full. Every link is confirmed on the texts.
+instead of one, and compared in full.
+
+Most pairs are told apart by sketches: a set's domain in about as many parts as
+it has half shingles, one byte each. A shingle that only one set holds changes
+one part, and similar sets of a and b shingles differ in at most (a + b) / 7.
+Only pairs that pass are compared on their texts, which confirms every link.
 """
 
 from __future__ import annotations
@@ -37,6 +42,8 @@ SMALL = 64
 PARTS = 64
 #: Signatures of up to so many sets compare all of them that the first round leaves apart.
 FEW = 32
+#: So many documents to compare are named to all tasks that read texts; more are joined.
+NAMED = 1 << 19
 _BLOCK_WORDS = 1 << 17
 
 
@@ -75,25 +82,44 @@ def signatures(items: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def sketch(items: np.ndarray) -> bytes:
+    """One byte for each part of the domain of hashes: the sum of what a set holds there."""
+    parts = 1 << max(len(items).bit_length() - 1, 4)
+    places = (items >> np.uint64(64 - parts.bit_length() + 1)).astype(np.int64)
+    sums = np.zeros(parts, np.uint8)
+    np.add.at(sums, places, mixed(items).astype(np.uint8))
+    return sums.tobytes()
+
+
+def may_be_similar(one: bytes, one_size: int, other: bytes, other_size: int) -> bool:
+    """Whether the sketches of two sets leave it open that 3/4 of their shingles are common."""
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    if len(long) > len(short):
+        long = long.reshape(len(short), -1).sum(axis=1, dtype=np.uint8)
+    return 7 * np.count_nonzero(short != long) <= one_size + other_size
+
+
 def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, n_shingles, _set, _signatures by band); texts without words have a null set."""
+    """(key, n_shingles, _set, _sketch, _signatures by band); texts without words have a null set."""
     schema = T.StructType([docs.schema[key], T.StructField("n_shingles", T.LongType()), T.StructField("_set", T.BinaryType()),
-                           T.StructField("_signatures", T.ArrayType(T.ArrayType(T.LongType(), False), False))])
+                           T.StructField("_sketch", T.BinaryType()), T.StructField("_signatures", T.ArrayType(T.ArrayType(T.LongType(), False), False))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, marks = [], [], []
+            sizes, names, sketches, marks = [], [], [], []
             for value in batch.column(1):
                 items = shingles(value.as_py())
                 sizes.append(len(items))
                 # Two sums of differently mixed items name a set.
                 names.append(np.array([items.sum(), mixed(items + np.uint64(1)).sum()], np.uint64).tobytes() if len(items) else None)
+                sketches.append(sketch(items))
                 marks.append(signatures(items))
             bands = [band.view(np.int64) for found in marks for band in found]
             lists = pa.array(np.concatenate([np.empty(0, np.int64), *bands]))
             for inner in (bands, marks):
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, inner)]).astype(np.int32)), lists)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), lists], schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
+                                              pa.array(sketches, pa.binary()), lists], schema.names)
 
     return docs.select(key, text).mapInArrow(run, schema)
 
@@ -115,9 +141,28 @@ def _similar(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, T.StructType([pairs.schema["one"], pairs.schema["other"]]))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The (one, other) pairs whose sizes and sketches allow for enough common shingles."""
+    for side in ("one", "other"):
+        own = sketches.select(F.col("_rep").alias(side), F.col("n_shingles").alias(f"_{side}_size"), F.col("_sketch").alias(f"_{side}"))
+        pairs = pairs.join(own, side)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("_one", "_one_size", "_other", "_other_size")]
+            passed = pa.array([may_be_similar(*pair) for pair in zip(*columns)], pa.bool_())
+            yield batch.select(["one", "other"]).filter(passed)
+
+    fitting = pairs.where("4 * least(_one_size, _other_size) >= 3 * greatest(_one_size, _other_size)")
+    return fitting.mapInArrow(run, T.StructType([pairs.schema["one"], pairs.schema["other"]]))
+
+
+def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The similar ones of some (one, other) pairs."""
-    paired = (pairs.distinct().join(texts.select(F.col("_rep").alias("one"), F.col("_text").alias("_one")), "one")
+    close = _close(pairs.distinct(), sketches).checkpoint()
+    ends = close.select(F.explode(F.array("one", "other")).alias("_rep")).distinct()
+    texts = texts.join(F.broadcast(ends) if close.count() <= NAMED // 2 else ends, "_rep", "left_semi")
+    paired = (close.join(texts.select(F.col("_rep").alias("one"), F.col("_text").alias("_one")), "one")
               .join(texts.select(F.col("_rep").alias("other"), F.col("_text").alias("_other")), "other"))
     return _similar(paired.select("one", "other", "_one", "_other")).checkpoint()
 
@@ -143,7 +188,7 @@ def _apart(marks: DataFrame, groups: DataFrame) -> DataFrame:
             .select(F.col("_rep").alias("one"), "other"))
 
 
-def _groups(marks: DataFrame, texts: DataFrame) -> DataFrame:
+def _groups(marks: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """(_rep, component) of the sets that have links. ``marks`` lists the sets of each signature by place.
 
     In round n, the n-th set of each signature is compared with the later ones
@@ -161,9 +206,9 @@ def _groups(marks: DataFrame, texts: DataFrame) -> DataFrame:
         turn = turn | (F.col("_company") <= FEW) if place == 2 else turn
         hubs = placed.where(turn).select("_signature", F.col("_rep").alias("other"), F.col("_group").alias("_theirs"), F.col("_place").alias("_before"))
         rest = placed.join(hubs, "_signature").where("_place > _before and _group <> _theirs")
-        found = _linked(rest.select(F.col("_rep").alias("one"), "other"), texts)
+        found = _linked(rest.select(F.col("_rep").alias("one"), "other"), sketches, texts)
         if place > 1 and found.isEmpty():
-            return _components(links.unionByName(_linked(_apart(marks, groups), texts)))
+            return _components(links.unionByName(_linked(_apart(marks, groups), sketches, texts)))
         links, place = found if links is None else links.unionByName(found), place + 1
         groups = _components(links)
 
@@ -192,12 +237,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     sets = shingle_sets(docs, key, text).checkpoint()
     filled = sets.where(F.col("_set").isNotNull())
-    reps = filled.groupBy("_set").agg(F.min(key).alias("_rep"), F.first("n_shingles").alias("n_shingles"), F.first("_signatures").alias("_signatures"))
+    reps = filled.groupBy("_set").agg(F.min(key).alias("_rep"), F.first("n_shingles").alias("n_shingles"), F.first("_signatures").alias("_signatures"),
+                                      F.first("_sketch").alias("_sketch"))
     alike = Window.partitionBy("_signature", "_first")
     marks = (_ordered(reps).withColumn("_place", F.row_number().over(alike.orderBy(F.desc("_popular"), "_rep")))
              .withColumn("_company", F.count(F.lit(1)).over(alike)).where("_company > 1 or not _first").drop("_popular").checkpoint())
-    texts = docs.select(F.col(key).alias("_rep"), F.col(text).alias("_text")).join(marks.where("_first").select("_rep"), "_rep", "left_semi")
-    named = reps.select("_set", "_rep").join(_groups(marks, texts), "_rep", "left").select("_set", F.coalesce("component", "_rep").alias("component_id"))
+    sketches = reps.select("_rep", "n_shingles", "_sketch").join(marks.where("_first").select("_rep"), "_rep", "left_semi").checkpoint()
+    texts = docs.select(F.col(key).alias("_rep"), F.col(text).alias("_text"))
+    named = reps.select("_set", "_rep").join(_groups(marks, sketches, texts), "_rep", "left").select("_set", F.coalesce("component", "_rep").alias("component_id"))
     alone = sets.where(F.col("_set").isNull()).select(key, "n_shingles", F.col(key).alias("component_id"))
     return filled.join(named, "_set").select(key, "n_shingles", "component_id").unionByName(alone)
 

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from listingflow.llm import shingle_join as join
 
 
@@ -71,5 +73,20 @@ def test_pairs_in_a_crowd_with_a_common_phrase(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in join.similar_groups(docs).collect()} == _expected(texts)
 
 
+def test_sketches_tell_strangers_apart_and_lose_no_similar_pair():
+    rng, strangers = np.random.default_rng(1), 0
+    for size in (1, 7, 8, 40, 100, 1000, 5000):
+        for _ in range(60):
+            items = np.unique(rng.integers(0, 1 << 63, 3 * size, np.uint64) * np.uint64(2))
+            common = items[:size]
+            extra = rng.integers(0, size // 3 + 1)  # at most a quarter of all
+            cut = rng.integers(0, extra + 1)
+            one, other = np.sort(items[:size + cut]), np.sort(np.concatenate([common, items[size + cut:size + extra]]))
+            assert join.may_be_similar(join.sketch(one), len(one), join.sketch(other), len(other))
+            stranger = np.unique(rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2))
+            strangers += size >= 40 and join.may_be_similar(join.sketch(np.sort(common)), size, join.sketch(stranger), len(stranger))
+    assert strangers == 0
+
+
 def test_empty_table(spark):
     assert join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
