@@ -6,7 +6,6 @@ from listingflow.functions.scalar import (
     haversine_km,
     key_to_string,
     lookup_link,
-    price_differential,
     scrape_date,
     stamp_audit,
     surrogate_key,
@@ -14,5 +13,5 @@ from listingflow.functions.scalar import (
 
 __all__ = [
     "audit_columns", "default_if_null", "haversine_km", "key_to_string", "lookup_link",
-    "price_differential", "scrape_date", "stamp_audit", "surrogate_key",
+    "scrape_date", "stamp_audit", "surrogate_key",
 ]

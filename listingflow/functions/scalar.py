@@ -22,13 +22,13 @@ def _col(c) -> Column:
 def key_to_string(c) -> Column:
     """Advert codes and group ids compare as text ('10' < '9').
 
-    Integers become their decimal text. Floating-point keys go through
-    ``long`` first, because Spark would print 33012345.0 as ``3.3012345E7``.
+    Integers become their decimal text.
     """
     return _col(c).cast("string")
 
 
 def key_to_string_typed(c, dtype: T.DataType) -> Column:
+    """The same for a key of any type. Fractional ones go through ``long``, as Spark would print 33012345.0 as ``3.3012345E7``."""
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
         return _col(c).cast("long").cast("string")
     return _col(c).cast("string")
@@ -56,11 +56,7 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     dphi = p2 - p1
     dlam = F.radians(_col(lon2)) - F.radians(_col(lon1))
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlam / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
-
-
-def price_differential(a, b) -> Column:
-    return _col(a) - _col(b)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
 def default_if_null(c, value) -> Column:

@@ -298,6 +298,36 @@ def duplicate_pair_scores(spark: SparkSession, location: str) -> DataFrame:
     return score_pairs(_trained(g), pairs, g.fact)
 
 
+def duplicate_matcher_accuracy(spark: SparkSession, location: str) -> DataFrame:
+    """Precision and recall of the matcher by score threshold, on audited pairs kept out of its training."""
+    from listingflow.operators.matcher import train_matcher
+    from listingflow.operators.matcher_accuracy import audited_keys, matcher_accuracy
+    from listingflow.sources.readers import read_source
+    g, audited = graph(spark, location), read_source(spark, location, "audited_pairs")
+    trained = train_matcher(g.fact, g["memberships_distinct"], stg.canonical_verdicts(g["stage_distinct_verdicts"]),
+                            excluded=audited_keys(audited))
+    return matcher_accuracy(trained, audited, g.fact, g.ctx.radius_km)
+
+
+# ---------------------------------------------------------------- homes and prices
+
+def home_market_spells(spark: SparkSession, location: str, max_missed: int = 1) -> DataFrame:
+    from listingflow.operators.graph import merged_duplicate_groups as merge
+    from listingflow.operators.market import home_market_spells as spells
+    g = graph(spark, location)
+    return spells(g.fact, merge(g["memberships_distinct"]), g.dates, max_missed)
+
+
+def asking_price_index(spark: SparkSession, location: str) -> DataFrame:
+    from listingflow.operators.market import asking_price_index as index
+    return index(graph(spark, location).fact)
+
+
+def comparable_valuation(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    from listingflow.operators.valuation import comparable_valuation as valuation
+    return valuation(graph(spark, location)["unique_listings_latest_corrected"], k)
+
+
 # ---------------------------------------------------------------- publishing jobs
 
 def scratch_target(spark: SparkSession, name: str) -> str:
@@ -313,6 +343,17 @@ def refresh_all(spark: SparkSession, location: str, target: str | None = None) -
     return refresh(spark, location, target or scratch_target(spark, "published"), default_context())
 
 
+def review_queue_scored(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Publish the review queue with scores and positions as one table, and return what was stored."""
+    from listingflow.operators.matcher import score_pairs
+    from listingflow.plans import refresh
+    g = graph(spark, location)
+    displayed = dup.review_queue_sorted(g["review_queue"], g.fact, g.dates).checkpoint()
+    pairs = displayed.select("first_duplicate", "second_duplicate").distinct()
+    scored = dup.review_queue_scored(displayed, score_pairs(_trained(g), pairs, g.fact))
+    return refresh.replace_table(spark, scored, target or scratch_target(spark, "review_queue_scored"), "review_queue_scored", g.ctx)
+
+
 def run_report(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     from listingflow.plans.refresh import run_report as report
     return report(spark, location, target or scratch_target(spark, "published"), default_context())

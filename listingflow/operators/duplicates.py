@@ -221,6 +221,20 @@ def review_queue_sorted(queue: DataFrame, fact: DataFrame, dates: DataFrame | No
         "second_duplicate_group_id", "first_size", "first_rooms", "first_bathrooms")
 
 
+def review_queue_scored(displayed: DataFrame, scores: DataFrame) -> DataFrame:
+    """The review queue with its display positions and scores, numbered from the likeliest duplicate on.
+
+    ``displayed`` is the result of ``review_queue_sorted``; ``scores`` has one
+    row per pair. Equal scores follow the display order.
+    """
+    from listingflow.operators.ordering import with_positions
+
+    keys = ["first_duplicate", "second_duplicate"]
+    rows = displayed.withColumnRenamed("position", "display_position").join(scores, keys, "left")
+    return with_positions(rows, [F.desc("score"), F.asc("display_position")], "likelihood_position").select(
+        "likelihood_position", "display_position", *keys, "first_duplicate_group_id", "second_duplicate_group_id", "score")
+
+
 # ---------------------------------------------------------------- membership checks
 
 def never_scraped_members(memberships: DataFrame, fact: DataFrame) -> DataFrame:

@@ -111,9 +111,17 @@ def _label_counts(data: DataFrame) -> dict[float, int]:
     return {r["label"]: r["count"] for r in data.groupBy("label").count().collect()}
 
 
+def without_pairs(labelled: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Labelled pairs that ``excluded`` names in neither orientation."""
+    keys = excluded.select(F.least("first_duplicate", "second_duplicate").alias("_k1"),
+                           F.greatest("first_duplicate", "second_duplicate").alias("_k2"))
+    return labelled.join(keys, (F.least("first_duplicate", "second_duplicate") == F.col("_k1"))
+                         & (F.greatest("first_duplicate", "second_duplicate") == F.col("_k2")), "left_anti")
+
+
 def train_matcher(fact: DataFrame, distinct_members: DataFrame, verdict_pairs: DataFrame,
-                  reg_param: float = 0.01, holdout: int = 5) -> TrainedMatcher:
-    """Fit the matcher to all labelled pairs.
+                  reg_param: float = 0.01, holdout: int = 5, excluded: DataFrame | None = None) -> TrainedMatcher:
+    """Fit the matcher to all labelled pairs but those of ``excluded``.
 
     The reported AUC is that of a first fit, which leaves out one pair in
     ``holdout`` (by a hash of its codes), on the pairs left out. With no
@@ -121,7 +129,10 @@ def train_matcher(fact: DataFrame, distinct_members: DataFrame, verdict_pairs: D
     scores the share of positive labels, counting one more of each class.
     """
     bucket = F.pmod(F.xxhash64("first_duplicate", "second_duplicate"), F.lit(holdout))
-    data = (pair_features(labelled_pairs(distinct_members, verdict_pairs), advert_profiles(fact))
+    labelled = labelled_pairs(distinct_members, verdict_pairs)
+    if excluded is not None:
+        labelled = without_pairs(labelled, excluded)
+    data = (pair_features(labelled, advert_profiles(fact))
             .withColumn("_holdout", bucket == 0).checkpoint(eager=True))
     counts = _label_counts(data)
     positives, negatives = counts.get(1.0, 0), counts.get(0.0, 0)

@@ -167,6 +167,14 @@ def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
     return stored.select(*(c for c in stored.columns if c not in audit), *audit)
 
 
+def replace_table(spark: SparkSession, df: DataFrame, target: str, name: str, ctx: RunContext) -> DataFrame:
+    """Publish one table by itself under ``target``: written to a new folder first, then readers are switched to it."""
+    folder = run_folder(target, ctx)
+    publish_table(df, table_path(folder, name))
+    switch_current(spark, target, ctx, folder)
+    return read_published(spark, target, name)
+
+
 def run_refresh(spark: SparkSession, location: str, target: str, ctx: RunContext,
                 sources: Sources | None = None) -> tuple[list[ModelResult], DataFrame]:
     """Build everything, write the run report, switch readers if all succeeded.

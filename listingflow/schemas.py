@@ -73,6 +73,12 @@ SOURCE_SCHEMAS = {
     "upload_distinct": struct(VERDICT_FIELDS),
 }
 
+# Findings of audits outside the review loop; only the matcher's evaluation reads them.
+AUDITED_SCHEMAS = {
+    "audited_pairs": struct([("property_code_1", L), ("property_code_2", L), ("same_home", B),
+                             ("_dlt_load_id", S), ("_dlt_id", S)]),
+}
+
 # Key columns that must be read as text whatever type the loader chose.
 TEXT_KEYS = {
     "upload_duplicates": ["property_code", "duplicate_group_id"],

@@ -1,22 +1,30 @@
 """Read the six raw sources with their declared schemas.
 
 A source is a Parquet file or folder named after it under a location
-(``<location>/<name>.parquet``). A declared column missing from its schema is
-an error: a silent NULL column would change every downstream result.
+(``<location>/<name>.parquet``), or a catalog table of any name. A declared
+column missing from any of its files is an error: a silent NULL column would
+change every downstream result.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listingflow.functions.scalar import key_to_string_typed
-from listingflow.schemas import SOURCE_SCHEMAS, TEXT_KEYS
+from listingflow.schemas import AUDITED_SCHEMAS, SOURCE_SCHEMAS, TEXT_KEYS
 
 SOURCE_NAMES = list(SOURCE_SCHEMAS)
+DECLARED = SOURCE_SCHEMAS | AUDITED_SCHEMAS
+#: One task reads the footers of so many files.
+FOOTERS = 200
 
 
 class MissingColumnError(ValueError):
@@ -42,9 +50,51 @@ def source_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def _missing_by_file(spark: SparkSession, files: list[str], columns: list[str]) -> list[tuple[str, list[str]]]:
+    """The first few files that lack some of the columns, with what they lack.
+
+    Footers are read in tasks, where Arrow knows the storage. Otherwise Spark
+    opens the files one by one.
+    """
+    try:
+        pyarrow.fs.FileSystem.from_uri(files[0])
+    except pa.ArrowInvalid:
+        lacking = ((file, sorted(set(columns) - set(spark.read.parquet(file).columns))) for file in files)
+        return [found for found in lacking if found[1]][:5]
+
+    def run(batches):
+        for batch in batches:
+            files, lacking = batch.column(0).to_pylist(), []
+            for file in files:
+                storage, path = pyarrow.fs.FileSystem.from_uri(file)
+                lacking.append(sorted(set(columns) - set(pq.read_schema(path, filesystem=storage).names)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lacking, pa.list_(pa.string()))], ["file", "lacking"])
+
+    listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(-(-len(files) // FOOTERS))
+    found = listed.mapInArrow(run, "file string, lacking array<string>").where(F.size("lacking") > 0)
+    return [tuple(row) for row in found.take(5)]
+
+
+def check_files(df: DataFrame, name: str) -> None:
+    """Raise ``MissingColumnError`` if any Parquet file behind ``df`` lacks a declared column of ``name``.
+
+    Spark takes a folder's schema from one file and reads NULL for what others
+    lack, so a folder passes or fails by the order of its files. Partition
+    columns are not in the files and are not looked for. Of a single file the
+    schema is known already.
+    """
+    files = df.inputFiles()
+    if len(files) > 1:
+        in_path = {part.split("=")[0] for part in files[0].split("/")[:-1] if "=" in part}
+        missing = _missing_by_file(df.sparkSession, files, [c for c in DECLARED[name].names if c not in in_path])
+        if missing:
+            raise MissingColumnError(f"source {name} lacks declared columns: "
+                                     + "; ".join(f"{', '.join(columns)} in {file}" for file, columns in missing))
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of ``name`` from ``df``, in declared order and types."""
-    declared: T.StructType = SOURCE_SCHEMAS[name]
+    declared: T.StructType = DECLARED[name]
     physical = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in declared.fields if f.name not in physical]
     if missing:
@@ -64,19 +114,43 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one source with its declared schema.
 
-    The file footer is consulted first (no data is read) to check that every
-    declared column exists; when the physical types already match, the read
-    itself uses the declared schema so that Parquet pruning and pushdown apply.
+    File footers are consulted first (no data is read) to check that every
+    declared column exists in every file; when the physical types already
+    match, the read itself uses the declared schema so that Parquet pruning
+    and pushdown apply.
     """
     path = source_path(location, name)
     physical = spark.read.parquet(path)
-    declared: T.StructType = SOURCE_SCHEMAS[name]
+    check_files(physical, name)
+    declared: T.StructType = DECLARED[name]
     types = {f.name: f.dataType for f in physical.schema.fields}
     if all(types.get(f.name) == f.dataType for f in declared.fields):
         return spark.read.schema(declared).parquet(path)
     return conform(physical, name)
 
 
+def read_catalog_source(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Source ``name`` from a catalog table, with its declared columns; a missing table or column is an error."""
+    try:
+        stored = spark.table(table)
+        sound = conform(stored, name)
+    except AnalysisException as missing:
+        if missing.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+            raise
+        raise MissingColumnError(f"source {name}: there is no table {table}") from missing
+    if all(file.endswith(".parquet") for file in stored.inputFiles()):
+        check_files(stored, name)
+    return sound
+
+
+def read_catalog_sources(spark: SparkSession, tables: dict[str, str]) -> Sources:
+    """The six sources from the catalog tables that ``tables`` names for them."""
+    unnamed = [name for name in SOURCE_NAMES if name not in tables]
+    if unnamed:
+        raise ValueError(f"no catalog table is configured for {', '.join(unnamed)}")
+    return Sources(**{name: read_catalog_source(spark, tables[name], name) for name in SOURCE_NAMES})
+
+
 class LazySources:
     """The six sources under one location, each read (footer check included) on first use."""
 

@@ -20,13 +20,19 @@ from listingflow.plans.refresh import run_refresh
 from listingflow.plans.storage import read_if_present
 from listingflow.plans.upsert import upsert_snapshot_dates
 from listingflow.schemas import SOURCE_SCHEMAS
-from listingflow.sources.readers import Sources
+from listingflow.sources.readers import Sources, check_files, conform, source_path
 
 DATE = "dlt_scrape_date"
 
 
 def source_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A file stream of one source: every Parquet file named ``<name>.parquet`` or inside that folder."""
+    """A file stream of one source: every Parquet file named ``<name>.parquet`` or inside that folder.
+
+    Files that have arrived must hold every declared column, or nothing is consumed.
+    """
+    arrived = spark.read.option("recursiveFileLookup", "true").parquet(source_path(location, name))
+    conform(arrived, name)
+    check_files(arrived, name)
     return (spark.readStream.schema(SOURCE_SCHEMAS[name])
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
