@@ -75,7 +75,7 @@ def _cell(lon, count):
     return F.pmod(F.floor((lon + F.lit(180.0)) / (F.lit(360.0) / count)).cast("long"), count)
 
 
-def candidate_pairs(fact: DataFrame, radius_km: float = 1.0, dates: DataFrame | None = None) -> DataFrame:
+def candidate_pairs(fact: DataFrame, radius_km: float = 1.0, dates: DataFrame | None = None, tile: int = 2000) -> DataFrame:
     """Latest-date pairs matching the duplicate rule, each unordered pair once.
 
     Rule: equal non-NULL price, different agency (NULL read as '-'), and
@@ -88,7 +88,8 @@ def candidate_pairs(fact: DataFrame, radius_km: float = 1.0, dates: DataFrame |
     ``_lon_cells``) that it is at most one cell apart. One side is copied
     to the 3 x 3 neighbourhood, the other is not, so each pair meets exactly
     once; the exact distance is then applied. A popular price is therefore
-    split by location and no key grows with the whole market.
+    split by location, and at one place into tiles of ``tile`` adverts, so no
+    task compares a whole crowd with itself.
     """
     band_deg = latitude_band_deg(radius_km)
     latest = (latest_snapshot(fact, dates)
@@ -114,7 +115,9 @@ def candidate_pairs(fact: DataFrame, radius_km: float = 1.0, dates: DataFrame |
     b = near.select(F.col(CODE).alias("second_duplicate"), "price", "_band", "_cell",
                     F.col("latitude").alias("_lat2"), F.col("longitude").alias("_lon2"),
                     F.col("_agency").alias("second_agency"))
-    pairs = (a.join(b, ["price", "_band", "_cell"], "inner")
+    keys = ["price", "_band", "_cell"]
+    a, b = _dealt_out(a, b, keys, tile)
+    pairs = (a.join(b, [*keys, "_tile"], "inner")
              .where(F.col("first_duplicate") < F.col("second_duplicate"))
              .where(F.col("first_agency") != F.col("second_agency"))
              .withColumn("distance_km", haversine_km("_lat1", "_lon1", "_lat2", "_lon2"))
@@ -123,6 +126,21 @@ def candidate_pairs(fact: DataFrame, radius_km: float = 1.0, dates: DataFrame |
                         "second_agency", "distance_km")
 
 
+def _dealt_out(a: DataFrame, b: DataFrame, keys: list[str], tile: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with ``_tile``, which splits the rows of ``a`` that share a crowded key.
+
+    Up to ``tile`` rows stay together. Beyond that, each part of ``a`` meets a
+    copy of the key's rows of ``b``, so no task compares more than a part with
+    them. Only crowded keys are listed, so the list is short beside the rows.
+    """
+    crowded = (a.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > tile)
+               .select(*keys, F.ceil(F.col("_rows") / tile).cast("int").alias("_tiles")))
+    tiles = F.coalesce("_tiles", F.lit(1))
+    dealt = a.join(crowded, keys, "left").withColumn("_tile", F.pmod(F.xxhash64("first_duplicate"), tiles).cast("int"))
+    copied = b.join(crowded, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return dealt.drop("_tiles"), copied.drop("_tiles")
+
+
 def _canonical_pair_keys(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.select(F.least(a, b).alias("_k1"), F.greatest(a, b).alias("_k2"))
 
