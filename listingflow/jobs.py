@@ -18,6 +18,7 @@ from listingflow.operators import reports as rep
 from listingflow.operators import snapshots as snap
 from listingflow.operators import staging as stg
 from listingflow.plans.models import ModelGraph
+from listingflow.plans.storage import require_checkpoint_dir
 from listingflow.sources.readers import read_sources
 
 AUDIT = ["dbt_loaded_at_utc", "dbt_job_id"]
@@ -196,7 +197,11 @@ def listings_removed(spark: SparkSession, location: str) -> DataFrame:
 
 
 def market_flow(spark: SparkSession, location: str) -> DataFrame:
-    return graph(spark, location)["market_flow"]
+    """Homes added and removed per date. The state of codes, which three of its inputs need, is computed once."""
+    require_checkpoint_dir(spark)
+    g = graph(spark, location)
+    g.replace("code_state", g["code_state"].checkpoint())
+    return g["market_flow"]
 
 
 def group_live_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -333,8 +338,6 @@ def comparable_valuation(spark: SparkSession, location: str, k: int = 10) -> Dat
 def scratch_target(spark: SparkSession, name: str) -> str:
     """A fresh folder for published output under the session's shared checkpoint folder."""
     import uuid
-
-    from listingflow.plans.storage import require_checkpoint_dir
     return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 

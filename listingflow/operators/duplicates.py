@@ -22,15 +22,16 @@ AGENCY = "contact_info__microsite_short_name"
 
 
 def duplicate_status(memberships: DataFrame, fact: DataFrame, ctx: RunContext,
-                     dates: DataFrame | None = None) -> DataFrame:
+                     dates: DataFrame | None = None, state: DataFrame | None = None) -> DataFrame:
     """Each membership row with its advert's live flag and first and last scrape dates.
 
     Live means present on the table-wide latest date, which is the same as
     ``latest_scrape_date = max(date)``, so one per-code aggregate of the fact
-    table answers all three columns. Members never scraped are kept, not live,
+    table, or the stored ``state`` of codes, answers all three columns. Members never scraped are kept, not live,
     with NULL dates.
     """
-    spans = (code_lifespans(fact.where(F.col(CODE).isNotNull()))
+    known = state if state is not None else code_lifespans(fact.where(F.col(CODE).isNotNull()))
+    spans = (known
              .select(F.col(CODE).alias("_code"), "first_scrape_date", "latest_scrape_date"))
     latest = max_date(fact, dates)
     joined = memberships.join(spans, memberships[CODE] == spans["_code"], "left")

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from listingflow.context import RunContext
 from listingflow.functions.scalar import lookup_link, stamp_audit
 from listingflow.operators.snapshots import (
-    CODE, DATE, SIGHTING_COLUMNS, first_sighting_rows, last_sighting_rows, latest_snapshot,
-    max_date, min_date, observed_dates)
+    CODE, DATE, SIGHTING_COLUMNS, boundary_sightings, code_state, first_sighting_rows, last_sighting_rows,
+    latest_snapshot, max_date, min_date, observed_dates)
 
 GROUP = "duplicate_group_id"
 SCODE = "duplicate_property_code"
@@ -166,16 +166,17 @@ def _whole_group_events(events: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def listings_added(fact: DataFrame, status: DataFrame, ctx: RunContext,
-                   dates: DataFrame | None = None) -> DataFrame:
+                   dates: DataFrame | None = None, state: DataFrame | None = None) -> DataFrame:
     """Adverts first seen after the baseline, with the whole-group rule and a lookup link.
 
     A grouped addition is reported only when every membership row of its
     group is an addition and this advert's first date is the group's first
     date; tied members each get a row. ``duplicate_adverts_added_count`` is
     the group's number of joined addition rows (0 for ungrouped adverts).
+    ``state`` is the state of all codes where it is stored.
     """
-    adds = (first_sighting_rows(fact).where(F.col(DATE) != min_date(fact, dates))
-            .select(*EVENT_COLUMNS))
+    firsts = boundary_sightings(code_state(fact) if state is None else state, "first")
+    adds = firsts.where(F.col(DATE) != min_date(fact, dates)).select(*EVENT_COLUMNS)
     out = _whole_group_events(adds, status).withColumn(
         "duplicate_adverts_added_count", F.coalesce(F.col("_k"), F.lit(0)).cast("long"))
     out = stamp_audit(out.select(*EVENT_COLUMNS, GROUP, "duplicate_adverts_added_count"), ctx)
@@ -184,23 +185,24 @@ def listings_added(fact: DataFrame, status: DataFrame, ctx: RunContext,
                       lookup_link(CODE, ctx.url_prefix).alias("lookup_link")).distinct()
 
 
-def removal_events(fact: DataFrame, status: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+def removal_events(fact: DataFrame, status: DataFrame, dates: DataFrame | None = None,
+                   state: DataFrame | None = None) -> DataFrame:
     """Adverts last seen before the latest date, with the published whole-group rule.
 
     As published, a grouped removal needs every membership row of the group
     to be a removal and this advert's last date to equal the group's *first*
     date, and counts ``_times``: once per joined row of its group.
     """
-    rems = (last_sighting_rows(fact).where(F.col(DATE) != max_date(fact, dates))
-            .select(*EVENT_COLUMNS))
+    lasts = boundary_sightings(code_state(fact) if state is None else state, "latest")
+    rems = lasts.where(F.col(DATE) != max_date(fact, dates)).select(*EVENT_COLUMNS)
     return _whole_group_events(rems, status).select(
         *EVENT_COLUMNS, GROUP, F.coalesce(F.col("_k"), F.lit(1)).alias("_times"))
 
 
 def listings_removed(fact: DataFrame, status: DataFrame, ctx: RunContext,
-                     dates: DataFrame | None = None) -> DataFrame:
+                     dates: DataFrame | None = None, state: DataFrame | None = None) -> DataFrame:
     """The removals, each repeated as often as it counts (see ``removal_events``)."""
-    rows = _repeat(removal_events(fact, status, dates), F.col("_times"))
+    rows = _repeat(removal_events(fact, status, dates, state), F.col("_times"))
     return stamp_audit(rows.select(*EVENT_COLUMNS, GROUP), ctx).select(
         *EVENT_COLUMNS, "dbt_loaded_at_utc", "dbt_job_id", GROUP)
 

@@ -195,6 +195,47 @@ def listing_lifespans(fact: DataFrame, dates: DataFrame | None = None) -> DataFr
                     .alias("dates_missed")))
 
 
+_ATTRIBUTES = [c for c in SIGHTING_COLUMNS if c not in (CODE, DATE)]
+_BOUNDS = {"first": (F.min, F.min_by), "latest": (F.max, F.max_by)}
+
+
+def code_state(fact: DataFrame) -> DataFrame:
+    """One row per non-NULL code: its first and latest scrape dates and its attributes on both.
+
+    A hash aggregate that combines within each task, so the fact rows are
+    neither sorted nor shuffled. Additions, removals and the membership status
+    all follow from it.
+    """
+    return fact.where(F.col(CODE).isNotNull()).groupBy(CODE).agg(
+        *(bound(DATE).alias(f"{side}_scrape_date") for side, (bound, _) in _BOUNDS.items()),
+        *(pick(c, DATE).alias(f"{side}_{c}") for side, (_, pick) in _BOUNDS.items() for c in _ATTRIBUTES))
+
+
+def boundary_sightings(state: DataFrame, side: str) -> DataFrame:
+    """Each code's sighting on its 'first' or 'latest' date, from its state."""
+    return state.select(CODE, F.col(f"{side}_scrape_date").alias(DATE), *(F.col(f"{side}_{c}").alias(c) for c in _ATTRIBUTES))
+
+
+def updated_code_state(state: DataFrame, fact: DataFrame, changed: DataFrame) -> DataFrame:
+    """The state after some dates of the fact table were rewritten or added.
+
+    The changed dates' own state is merged in. Only codes whose first or
+    latest date was itself rewritten are looked up in the whole history; new
+    dates at the end of it touch none.
+    """
+    changed = changed.select(DATE).distinct()
+    bounds = state.select(CODE, F.explode(F.array("first_scrape_date", "latest_scrape_date")).alias(DATE))
+    stale = bounds.join(changed, DATE, "left_semi").select(CODE).distinct().checkpoint()
+    recent = fact.join(F.broadcast(changed), DATE, "left_semi")
+    if not stale.isEmpty():
+        state, recent = state.join(stale, CODE, "left_anti"), recent.join(stale, CODE, "left_anti")
+    rows = state.unionByName(code_state(recent))
+    merged = rows.groupBy(CODE).agg(
+        *(bound(f"{side}_scrape_date").alias(f"{side}_scrape_date") for side, (bound, _) in _BOUNDS.items()),
+        *(pick(f"{side}_{c}", f"{side}_scrape_date").alias(f"{side}_{c}") for side, (_, pick) in _BOUNDS.items() for c in _ATTRIBUTES))
+    return merged if stale.isEmpty() else merged.unionByName(code_state(fact.join(stale, CODE, "left_semi")))
+
+
 def _boundary_rows(fact: DataFrame, ascending: bool) -> DataFrame:
     order = F.col(DATE).asc() if ascending else F.col(DATE).desc()
     w = Window.partitionBy(CODE).orderBy(order)

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from listingflow.context import RunContext
 from listingflow.functions.scalar import MICROS_PER_DAY, audit_expressions
 from listingflow.plans.models import MODEL_LAYERS, ModelGraph
-from listingflow.plans.refresh import FACT, REREAD, VIEW_LAYERS, RunFailed, check_fact_grain, publish_table, run_folder, table_path
+from listingflow.plans.refresh import (
+    FACT, REREAD, VIEW_LAYERS, RunFailed, check_fact_grain, publish_table, run_folder, store_code_state, table_path)
 from listingflow.schemas import ADVERT_COLUMNS, PAGE_COLUMNS, TEXT_KEYS
 from listingflow.sources.readers import read_catalog_sources
 
@@ -105,6 +106,8 @@ def _write_tables(spark: SparkSession, graph: ModelGraph, folder: str) -> dict[s
             check_fact_grain(spark, path)
         if name in REREAD:
             graph.replace(name, spark.read.parquet(path))
+        if name == FACT:
+            store_code_state(graph, folder)
         if name in PUBLISHED:
             written[name] = path
     return written

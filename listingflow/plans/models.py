@@ -105,7 +105,7 @@ class ModelGraph:
                 self["stage_listings"], self["stage_result_pages"], self["stage_scrape_loads"], ctx),
             "distinct_pairs": lambda: stg.distinct_pairs(self["stage_distinct_verdicts"], ctx),
             "duplicate_status": lambda: dup.duplicate_status(
-                self["combine_memberships"], self["listing_snapshots"], ctx, dates=self.dates),
+                self["combine_memberships"], self["listing_snapshots"], ctx, dates=self.dates, state=self["code_state"]),
             "review_queue": lambda: dup.review_queue(
                 self["listing_snapshots"], self["combine_memberships"], self["distinct_pairs"], ctx,
                 dates=self.dates),
@@ -114,14 +114,15 @@ class ModelGraph:
             "unique_listings_latest": lambda: rep.unique_listings_latest(
                 self["listing_snapshots"], self["duplicate_status"], ctx, dates=self.dates),
             "listings_added": lambda: rep.listings_added(
-                self["listing_snapshots"], self["duplicate_status"], ctx, dates=self.dates),
+                self["listing_snapshots"], self["duplicate_status"], ctx, dates=self.dates, state=self["code_state"]),
             "listings_removed": lambda: rep.listings_removed(
-                self["listing_snapshots"], self["duplicate_status"], ctx, dates=self.dates),
+                self["listing_snapshots"], self["duplicate_status"], ctx, dates=self.dates, state=self["code_state"]),
             "market_flow": lambda: rep.market_flow(
                 self["listing_snapshots"], self["listings_added"], self._removals(), ctx, dates=self.dates),
             # Unpublished helpers shared by several queries.
             "removal_events": lambda: rep.removal_events(
-                self["listing_snapshots"], self["duplicate_status"], dates=self.dates),
+                self["listing_snapshots"], self["duplicate_status"], dates=self.dates, state=self["code_state"]),
+            "code_state": lambda: snap.code_state(self["listing_snapshots"]),
             "memberships_distinct": lambda: stg.memberships_distinct(self["combine_memberships"]),
             "undated_advert_rows": lambda: snap.undated_advert_rows(
                 sources.adverts, sources.result_pages, sources.scrape_loads),
@@ -144,6 +145,7 @@ class ModelGraph:
         self._replaced.add(name)
         if name == "listing_snapshots":
             self._built.pop("scrape_dates", None)
+            self._built.pop("code_state", None)
 
     def _removals(self) -> DataFrame:
         """The published removals where they are stored, else events that carry their number of rows."""

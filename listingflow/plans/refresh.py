@@ -78,6 +78,13 @@ def check_fact_grain(spark: SparkSession, path: str) -> None:
         raise ValueError("listing_snapshots has more than one row for some (date, code)")
 
 
+def store_code_state(graph: ModelGraph, folder: str) -> None:
+    """Store the state of codes beside the fact table, for the models that need codes' first and latest rows."""
+    path = table_path(folder, "code_state")
+    publish_table(graph["code_state"], path)
+    graph.replace("code_state", graph.sources.adverts.sparkSession.read.parquet(path))
+
+
 def _count_view(df: DataFrame) -> int:
     return int(df.agg(F.count(F.lit(1))).first()[0])
 
@@ -111,6 +118,8 @@ def build_models(spark: SparkSession, sources: Sources, folder: str, ctx: RunCon
                     check_fact_grain(spark, path)
                 if name in REREAD:
                     graph.replace(name, spark.read.parquet(path).select(*df.columns))
+                if name == FACT:
+                    store_code_state(graph, folder)
             results.append(ModelResult(name, "success", rows=rows,
                                        seconds=time.monotonic() - started, path=path))
         except Exception as exc:  # reported per model, then the run is failed as a whole
