@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listingflow.llm import byte_bpe, packing, personal_data, quality_rules, repeated_text, shingle_join
+from listingflow.llm.batches import with_columns
 from listingflow.plans.storage import require_checkpoint_dir
 
 
@@ -30,11 +33,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur in an earlier document or earlier in the same one; drop documents that are cut whole."""
-    left = repeated_text.cut_repeats(docs.withColumn("_text_given", F.col("text").isNotNull()))
-    # A cut can fall inside a character; what is left of it does not decode and goes too.
-    text = F.regexp_replace(F.expr("make_valid_utf8(cast(kept as string))"), "\ufffd", "")
-    cut = left.withColumn("text", F.when(F.col("_text_given"), text)).where("n_removed = 0 or n_removed < n_bytes")
-    return _with_length(cut, docs)
+    left = repeated_text.cut_repeats(docs.withColumn("_text_given", F.col("text").isNotNull())).where("n_removed = 0 or n_removed < n_bytes")
+
+    def decoded(part: pa.RecordBatch) -> list[pa.Array]:
+        # A cut can fall inside a character; what is left of it does not decode and goes too.
+        return [pa.array([kept.as_py().decode("utf-8", "ignore") if given.as_py() else None
+                          for kept, given in zip(part.column("kept"), part.column("_text_given"))], pa.string())]
+
+    return _with_length(with_columns(left, {"text": T.StringType()}, decoded), docs)
 
 
 def _with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:

@@ -94,8 +94,11 @@ def rules(text: str = "text") -> dict[str, Column]:
 
 def ordered(docs: DataFrame, rules: Mapping[str, Column], sample_documents: int = SAMPLE_DOCUMENTS,
             clock: Callable[[], float] = time.perf_counter) -> list[str]:
-    """Names of the rules by rejections per second on the first ``sample_documents`` rows, best first."""
-    sample = docs.limit(sample_documents).persist()
+    """Names of the rules by rejections per second on the first ``sample_documents`` rows, best first.
+
+    ``take`` opens only as many partitions as it needs for these rows.
+    """
+    sample = docs.sparkSession.createDataFrame(docs.take(sample_documents), docs.schema).persist()
     sample.count()
     worth = {}
     for name, rejects in rules.items():

@@ -48,12 +48,30 @@ def address(url: str | Column) -> Column:
     return F.when(host(url) != "", F.concat(host(url), F.when(path(url) == "", "/").otherwise(path(url))))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments resolved."""
+    last = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+    step = lambda kept, part: F.when(part == "..", last(kept)).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+    segments = F.split(F.regexp_replace(F.substring(path, 2, 1 << 30), r"(^|/)\.\.?$", "$0/"), "/")
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/"))
+
+
+def link_target(url: str | Column, link: Column) -> Column:
+    """The address that a page's link leads to; null for other schemes and for places on the page itself."""
+    folder = F.regexp_extract(F.concat(path(url), F.when(path(url) == "", "/").otherwise("")), "^.*/", 0)
+    own = F.regexp_extract(link, "^[^?#]*", 0)
+    return (F.when(link.rlike("^[?#]"), None)
+            .when(link.startswith("//"), address(F.concat(F.lit("http:"), link)))
+            .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), address(link))
+            .otherwise(address(F.concat(F.lit("http://"), host(url), _without_dots(F.when(own.startswith("/"), own).otherwise(F.concat(folder, own)))))))
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(source, target) addresses of the canonical links and page redirects that pages declare."""
     targets = F.explode(F.concat(F.regexp_extract_all(html, F.lit(_CANONICAL)), F.regexp_extract_all(html, F.lit(_REFRESH))))
     found = pages.where(F.col(html).rlike(r"(?i)\b(canonical|refresh)\b")).select(F.col(url).alias("_url"), targets.alias("_to"))
-    whole = F.when(F.col("_to").startswith("/"), F.concat(F.lit("http://"), host("_url"), F.col("_to"))).otherwise(F.col("_to"))
-    return found.select(address("_url").alias("source"), address(whole).alias("target")).dropna().where("source <> target").distinct()
+    links = found.select(address("_url").alias("source"), link_target("_url", F.col("_to")).alias("target"))
+    return links.dropna().where("source <> target").distinct()
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
