@@ -13,9 +13,11 @@ from listingflow.sources.readers import Sources
 def _profile(name: str, df: DataFrame, null_key: Column, dangling: Column) -> DataFrame:
     """One row for one source; the distinct count and the dangling count are scalar subqueries.
 
-    Rows are told apart by a SHA-256 digest, so wide rows are not shuffled.
+    Rows are told apart by a SHA-256 digest, so wide rows are not shuffled. 0.0
+    and -0.0 are equal, but not as text: adding 0.0 makes them the same.
     """
-    whole = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    values = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name) for f in df.schema]
+    whole = F.to_json(F.struct(*values), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     distinct_rows = df.select(F.unhex(F.sha2(whole, 256))).distinct().agg(F.count(F.lit(1))).scalar()
     return df.agg(F.count(F.lit(1)).alias("rows"),
                   F.count_if(null_key).alias("null_keys")).select(

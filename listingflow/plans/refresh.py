@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from listingflow.context import ModelResult, RunContext
 from listingflow.plans.models import MODEL_INPUTS, MODEL_LAYERS, SIDE_TABLES, ModelGraph
+from listingflow.plans.storage import in_model_order
 from listingflow.sources.readers import Sources, read_sources
 
 FACT = "listing_snapshots"
@@ -169,11 +170,7 @@ def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"nothing published under {target}")
     stored = spark.read.parquet(table_path(folder, name))
-    if name != FACT:
-        return stored
-    # Parquet readers put the partition column last; the model has it before the audit columns.
-    audit = [c for c in stored.columns if c.startswith("dbt_")]
-    return stored.select(*(c for c in stored.columns if c not in audit), *audit)
+    return in_model_order(stored) if name == FACT else stored
 
 
 def replace_table(spark: SparkSession, df: DataFrame, target: str, name: str, ctx: RunContext) -> DataFrame:

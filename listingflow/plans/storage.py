@@ -21,6 +21,12 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def in_model_order(stored: DataFrame) -> DataFrame:
+    """A stored snapshot table with its audit columns last, as the model has them; readers put the partition column there."""
+    audit = [c for c in stored.columns if c.startswith("dbt_")]
+    return stored.select(*(c for c in stored.columns if c not in audit), *audit)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     current = spark.sparkContext.getCheckpointDir()
     if current:

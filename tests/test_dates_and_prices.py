@@ -1,8 +1,10 @@
 """The date list behind the date bounds, and the price-change history, against brute force."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from listingflow import jobs
 from listingflow.context import RunContext
@@ -81,3 +83,11 @@ def test_stored_models_give_the_same_reports(spark, odd):
     for name in ("market_flow", "listings_added", "unique_listings_latest", "review_queue"):
         assert sorted(map(tuple, stored[name].collect()), key=repr) == \
                sorted(map(tuple, lazy[name].collect()), key=repr), name
+
+
+def test_repeats_of_a_negative_zero(spark):
+    from listingflow.operators.quality import source_profile
+    adverts = [{"code": 1, "date": 1, "id": "a", "latitude": 0.0}, {"code": 1, "date": 1, "id": "a", "latitude": -0.0}]
+    sources = make_sources(spark, adverts)
+    found = {r.source: r for r in source_profile(replace(sources, adverts=sources.adverts.withColumn("_dlt_list_idx", F.lit(0).cast("long")))).collect()}
+    assert (found["adverts"].rows, found["adverts"].repeated_rows) == (2, 1)
