@@ -4,10 +4,10 @@ Encoding keeps an agenda of adjacent symbol pairs. The pair whose joined text
 has the highest score is merged first, the leftmost among equal ones, until no
 pair forms a piece. Letters that no piece covers are written as bytes.
 
-Letters that no longer piece contains take part in no merge, and no merge
-crosses the start of a word. Texts are cut at both, and each different stretch
-meets the agenda once. For every Arrow batch, what met it is compared with the
-sentencepiece library.
+No merge crosses the start of a word, nor joins letters that stand in no piece
+together, directly or through others, such as a letter and a full stop. Texts
+are cut there, and each different stretch meets the agenda once. For every
+Arrow batch, what met it is compared with the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -44,6 +44,17 @@ def read_model(folder: str | None = None, name: str = MODEL_FILE) -> bytes:
         return file.read()
 
 
+def merging_letters(names: list[str]) -> list[set[str]]:
+    """Letters by which ones pieces can join, directly or through others, the largest group first; space marks aside."""
+    groups: dict[str, set[str]] = {}
+    for name in names:
+        joined = set(name) - {SPACE}
+        if not all(joined <= groups.get(letter, set()) for letter in joined):
+            joined.update(*(groups.get(letter, ()) for letter in tuple(joined)))
+            groups.update(dict.fromkeys(joined, joined))
+    return sorted({id(group): group for group in groups.values()}.values(), key=len, reverse=True)
+
+
 class _Known(dict):
     """Ids by word. An unknown word meets the agenda and is noted for the check."""
 
@@ -83,11 +94,12 @@ class PieceCoder:
             self.surfaces[i] = bytes([value])
         if self.library.normalize(" a  b ") != f"{SPACE}{SPACE}a{SPACE}{SPACE}b{SPACE}":
             raise ValueError("the model must mark the start of a text and keep all white space")
-        merging = set().union(*(name for name in self.ids if len(name) > 1)) - {SPACE}
-        if "\n" in merging or any(SPACE in name.lstrip(SPACE) for name in self.ids):
+        groups = merging_letters([name for name in self.ids if len(name) > 1])
+        if any("\n" in group for group in groups) or any(SPACE in name.lstrip(SPACE) for name in self.ids):
             raise ValueError("no piece may hold a line break or the end of one word and the start of the next")
-        letters = re.escape("".join(sorted(merging)))
-        self.words = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|[^{SPACE}{letters}]+")
+        classes = [re.escape("".join(sorted(group))) for group in groups]
+        stretches = "|".join(f"[{letters}]+" for letters in classes)
+        self.words = re.compile(f"{SPACE}*(?:{stretches})|{SPACE}+|[^{SPACE}{''.join(classes)}]+")
         self.known, self.unchecked = _Known(self), []
 
     def encode(self, text: str) -> bytes:

@@ -48,6 +48,10 @@ def test_long_and_short_stretches_merge_alike(model):
         assert coder.merged(word) == coder.merged_word(word)
 
 
+def test_letters_by_what_pieces_join():
+    assert pieces.merging_letters(["ab", "bc", "▁d", "12", "▁▁", "xy", "yc"]) == [set("abcxy"), set("12"), set("d")]
+
+
 def test_other_columns_stay(spark, model):
     docs = spark.createDataFrame([(1, "a b", "x", 7)], "key long, body string, text string, ids int")
     row = pieces.encode(docs, model, text="body").collect()[0]
