@@ -7,9 +7,14 @@ signature. Similar sets share a signature:
 - Sets of up to 64 shingles use parts of one shingle, from rare to common. A
   set lacks at most a quarter of its shingles in a similar one, so the first
   quarter and one more must hold a common one.
-- Larger sets use parts of about four shingles, and the first 64 parts. Each
-  agrees for sets at the threshold with a chance above a quarter, so that
-  they share none about once in 100 million pairs.
+- Sets of up to 256 shingles use parts of one or two, again from rare to common. A
+  similar set differs in at most a third as many shingles, so all other parts agree.
+- Larger sets use parts of one or two shingles, and the first 64 parts. Each
+  agrees for sets at the threshold with a chance above 0.41, so that fewer than
+  five agree about once in three billion pairs.
+
+Only signatures count that leave enough others to agree, so that sets with no
+more than a passage in common are never compared.
 
 Equal sets are joined first and stand as one. Where few sets share a signature,
 all that are apart are compared. Where many do, each is first compared with the
@@ -29,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -39,7 +44,11 @@ from listingflow.operators.graph import components
 
 WORDS = 5
 SMALL = 64
+#: Sets of over SMALL and up to so many shingles use all parts of their domain.
+MEDIUM = 256
+#: Larger sets use so many parts, and have at least COMMON_PARTS of them in common with a similar one.
 PARTS = 64
+COMMON_PARTS = 5
 #: Signatures of up to so many sets compare all of them that the first round leaves apart.
 FEW = 32
 #: So many documents to compare are named to all tasks that read texts; more are joined.
@@ -73,11 +82,11 @@ def signatures(items: np.ndarray) -> list[np.ndarray]:
         if top <= SMALL:
             out.append(mixed(items ^ np.uint64(top)))
             continue
-        parts = (items >> np.uint64(32)) * np.uint64(max(top // 4, 51)) >> np.uint64(32)
+        parts = (items >> np.uint64(32)) * np.uint64(top // 2) >> np.uint64(32)
         # Items are sorted, and so are their parts.
         first = np.flatnonzero(np.diff(parts, prepend=np.uint64(1 << 40)))
         content = np.add.reduceat(items, first)
-        used = parts[first] < PARTS
+        used = parts[first] < (PARTS if top > MEDIUM else top)
         out.append(mixed(content[used] ^ mixed(parts[first][used] * np.uint64(1 << 32) + np.uint64(top))))
     return out
 
@@ -172,6 +181,11 @@ def _components(links: DataFrame) -> DataFrame:
     return components(ends, "_rep")
 
 
+def _up_to(size: int) -> Column:
+    """Whether a row's signatures are those for sets of up to ``size`` shingles."""
+    return F.col("n_shingles") <= F.when(F.col("_band") == 0, size).otherwise(size // 2)
+
+
 def _apart(marks: DataFrame, groups: DataFrame) -> DataFrame:
     """The (one, other) pairs of different groups that share a crowded signature and one more."""
     placed = marks.join(groups, "_rep", "left").withColumn("_group", F.coalesce("component", "_rep")).drop("component")
@@ -179,12 +193,14 @@ def _apart(marks: DataFrame, groups: DataFrame) -> DataFrame:
     mixed_ones = crowded.groupBy("_signature").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most")).where("_least <> _most")
     crowded = crowded.join(mixed_ones.select("_signature"), "_signature", "left_semi")
     more = marks.select("_rep", "_band", F.col("_signature").alias("_next"), F.col("_later").alias("_still"))
+    most = F.when(_up_to(SMALL), F.col("_still") + 2).otherwise(F.col("n_shingles"))
     both = (crowded.join(more, ["_rep", "_band"]).where("_still < _later")
-            .select(F.xxhash64("_signature", "_next").alias("_both"), "_rep", "_group", "n_shingles").checkpoint())
+            .select(F.xxhash64("_signature", "_next").alias("_both"), "_rep", "_group", "n_shingles", most.alias("_most_common")).checkpoint())
     mixed_ones = both.groupBy("_both").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most")).where("_least <> _most")
     both = both.join(mixed_ones.select("_both"), "_both", "left_semi")
-    others = both.select("_both", F.col("_rep").alias("other"), F.col("_group").alias("_theirs"), F.col("n_shingles").alias("_size"))
-    return (both.join(others, "_both").where("_group < _theirs and 4 * least(n_shingles, _size) >= 3 * greatest(n_shingles, _size)")
+    others = both.select("_both", F.col("_rep").alias("other"), F.col("_group").alias("_theirs"), F.col("n_shingles").alias("_size"),
+                         F.col("_most_common").alias("_their_most"))
+    return (both.join(others, "_both").where("_group < _theirs and 7 * least(_most_common, _their_most) >= 3 * (n_shingles + _size)")
             .select(F.col("_rep").alias("one"), "other"))
 
 
@@ -216,17 +232,18 @@ def _groups(marks: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
 def _ordered(reps: DataFrame) -> DataFrame:
     """Signatures that sets share, with how many of a set's own are more common (_later).
 
-    Of small sets, only those stay that can be the first two in common with a
-    similar set; _first tells which can be the first.
+    Only those stay that can be the first two in common with a similar set;
+    _first tells which can be the first.
     """
     bands = reps.select("_rep", "n_shingles", F.posexplode("_signatures").alias("_band", "_all"))
-    marks = bands.select("_rep", "n_shingles", "_band", F.explode("_all").alias("_signature"))
+    # A similar set lacks at most a quarter of the shingles; it differs in at most a third as many, each in one part.
+    least = (F.when(_up_to(SMALL), F.col("n_shingles") - F.expr("n_shingles div 4"))
+             .when(_up_to(MEDIUM), F.greatest(F.size("_all") - F.expr("n_shingles div 3"), F.lit(1))).otherwise(COMMON_PARTS))
+    marks = bands.select("_rep", "n_shingles", "_band", least.alias("_least"), F.explode("_all").alias("_signature"))
     shared = marks.withColumn("_company", F.count(F.lit(1)).over(Window.partitionBy("_signature"))).where("_company > 1")
     common = Window.partitionBy("_rep", "_band").orderBy(F.desc("_company"), "_signature")
-    small = F.col("n_shingles") <= F.when(F.col("_band") == 0, SMALL).otherwise(SMALL // 2)
-    least = F.when(small, F.col("n_shingles") - F.expr("n_shingles div 4")).otherwise(1)
     return (shared.withColumn("_later", F.row_number().over(common) - 1).withColumn("_popular", F.sum("_company").over(Window.partitionBy("_rep", "_band")))
-            .where(F.col("_later") + 2 >= least).withColumn("_first", F.col("_later") + 1 >= least))
+            .where("_later + 2 >= _least").withColumn("_first", F.expr("_later + 1 >= _least")).drop("_least"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
