@@ -19,8 +19,9 @@ more than a passage in common are never compared.
 Equal sets are joined first and stand as one. Where few sets share a signature,
 all that are apart are compared. Where many do, each is first compared with the
 set that has the most company there; sets outside its group go on to the next,
-until a round links nothing. What is then still apart is dealt out by two parts
-instead of one, and compared in full.
+until a round links nothing. What is then still apart there is dealt out by its
+rarest shingles that other groups hold too. Only pairs meet that have enough
+such shingles left, so copies that drifted too far apart are not compared.
 
 Most pairs are told apart by sketches: a set's domain in about as many parts as
 it has half shingles, one byte each. A shingle that only one set holds changes
@@ -51,6 +52,8 @@ PARTS = 64
 COMMON_PARTS = 5
 #: Signatures of up to so many sets compare all of them that the first round leaves apart.
 FEW = 32
+#: Size classes by natural logarithm: sizes within a class differ by about 3 %.
+SIZE_CLASSES = 32
 #: So many documents to compare are named to all tasks that read texts; more are joined.
 NAMED = 1 << 19
 _BLOCK_WORDS = 1 << 17
@@ -186,21 +189,55 @@ def _up_to(size: int) -> Column:
     return F.col("n_shingles") <= F.when(F.col("_band") == 0, size).otherwise(size // 2)
 
 
-def _apart(marks: DataFrame, groups: DataFrame) -> DataFrame:
-    """The (one, other) pairs of different groups that share a crowded signature and one more."""
-    placed = marks.join(groups, "_rep", "left").withColumn("_group", F.coalesce("component", "_rep")).drop("component")
-    crowded = placed.where(F.col("_first") & (F.col("_company") > FEW))
-    mixed_ones = crowded.groupBy("_signature").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most")).where("_least <> _most")
-    crowded = crowded.join(mixed_ones.select("_signature"), "_signature", "left_semi")
-    more = marks.select("_rep", "_band", F.col("_signature").alias("_next"), F.col("_later").alias("_still"))
-    most = F.when(_up_to(SMALL), F.col("_still") + 2).otherwise(F.col("n_shingles"))
-    both = (crowded.join(more, ["_rep", "_band"]).where("_still < _later")
-            .select(F.xxhash64("_signature", "_next").alias("_both"), "_rep", "_group", "n_shingles", most.alias("_most_common")).checkpoint())
-    mixed_ones = both.groupBy("_both").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most")).where("_least <> _most")
-    both = both.join(mixed_ones.select("_both"), "_both", "left_semi")
-    others = both.select("_both", F.col("_rep").alias("other"), F.col("_group").alias("_theirs"), F.col("n_shingles").alias("_size"),
-                         F.col("_most_common").alias("_their_most"))
-    return (both.join(others, "_both").where("_group < _theirs and 7 * least(_most_common, _their_most) >= 3 * (n_shingles + _size)")
+def _shingle_rows(crowd: DataFrame, texts: DataFrame) -> DataFrame:
+    """(_rep, _group, _size, _item): every shingle of the sets in ``crowd``."""
+    rows = crowd.join(texts, "_rep").select("_rep", "_group", "_text")
+    schema = T.StructType([rows.schema["_rep"], rows.schema["_group"], T.StructField("_size", T.LongType()), T.StructField("_item", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                items = shingles(batch.column(2)[row].as_py()).view(np.int64)
+                for part in (items[at:at + _BLOCK_WORDS] for at in range(0, len(items), _BLOCK_WORDS)):
+                    same = pa.array(np.full(len(part), row))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(same), batch.column(1).take(same),
+                                                      pa.array(np.full(len(part), len(items))), pa.array(part)], schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size) * SIZE_CLASSES)
+
+
+def _apart(marks: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The (one, other) pairs of different groups in crowded signatures that can have enough shingles in common.
+
+    Shingles that no other group holds are left out, and the others ordered
+    from rare to common. From the first one that two similar sets share, both
+    have at least 3/7 of the sum of their sizes left.
+    """
+    placed = marks.where(F.col("_company") > FEW).join(groups, "_rep", "left")
+    placed = placed.select("_signature", "_rep", F.coalesce("component", "_rep").alias("_group"))
+    mixed_ones = placed.groupBy("_signature").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most")).where("_least <> _most")
+    crowd = placed.join(mixed_ones.select("_signature"), "_signature", "left_semi").select("_rep", "_group").distinct()
+    held = _shingle_rows(crowd, texts).checkpoint()
+    shared = (held.groupBy("_item").agg(F.count(F.lit(1)).alias("_holders"), F.min("_group").alias("_least"), F.max("_group").alias("_most"))
+              .where("_least <> _most").select("_item", "_holders"))
+    common = Window.partitionBy("_rep").orderBy(F.desc("_holders"), "_item")
+    left = held.join(shared, "_item").withColumn("_left", F.row_number().over(common)).where("4 * _left >= 3 * _size")
+    # Sizes that a similar set with this first common shingle can have.
+    fitting = F.sequence(_size_class(F.expr("(3 * _size + 3) div 4")), _size_class(F.expr("least(4 * _size div 3, (7 * _left - 3 * _size) div 3)")))
+    offers = left.select("_item", "_rep", "_group", "_size", "_left", _size_class(F.col("_size")).alias("_own"), F.explode(fitting).alias("_their")).checkpoint()
+    met = offers.groupBy("_item", F.col("_own").alias("_their"), F.col("_their").alias("_own")).agg(
+        F.min("_group").alias("_least"), F.max("_group").alias("_most"), F.min("_size").alias("_smallest"), F.max(F.expr("7 * _left - 3 * _size")).alias("_room"))
+    offers = (offers.join(met, ["_item", "_own", "_their"])
+              .where("(_group <> _least or _group <> _most) and 7 * _left >= 3 * (_size + _smallest) and _room >= 3 * _size")
+              .select("_item", "_own", "_their", "_rep", "_group", "_size", "_left"))
+    others = offers.select("_item", F.col("_own").alias("_their"), F.col("_their").alias("_own"), F.col("_rep").alias("other"), F.col("_group").alias("_other_group"),
+                           F.col("_size").alias("_other_size"), F.col("_left").alias("_other_left"))
+    return (offers.join(others, ["_item", "_own", "_their"])
+            .where("_group < _other_group and 7 * least(_left, _other_left) >= 3 * (_size + _other_size)")
             .select(F.col("_rep").alias("one"), "other"))
 
 
@@ -210,11 +247,11 @@ def _groups(marks: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
     In round n, the n-th set of each signature is compared with the later ones
     outside its group. From the second round on, signatures of a few sets
     compare all that are still apart. After a round without links, so do the
-    others, by pairs of signatures.
+    others, by single shingles.
     """
     links, groups, place = None, None, 1
     while True:
-        placed = marks.where(F.col("_first") & (F.col("_place") >= place))
+        placed = marks.where(F.col("_place") >= place)
         if groups is not None:
             placed = placed.join(groups, "_rep", "left")
         placed = placed.select("_signature", "_place", "_company", "_rep", (F.coalesce("component", "_rep") if groups is not None else F.col("_rep")).alias("_group"))
@@ -224,26 +261,22 @@ def _groups(marks: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
         rest = placed.join(hubs, "_signature").where("_place > _before and _group <> _theirs")
         found = _linked(rest.select(F.col("_rep").alias("one"), "other"), sketches, texts)
         if place > 1 and found.isEmpty():
-            return _components(links.unionByName(_linked(_apart(marks, groups), sketches, texts)))
+            return _components(links.unionByName(_linked(_apart(marks, groups, texts), sketches, texts)))
         links, place = found if links is None else links.unionByName(found), place + 1
         groups = _components(links)
 
 
 def _ordered(reps: DataFrame) -> DataFrame:
-    """Signatures that sets share, with how many of a set's own are more common (_later).
-
-    Only those stay that can be the first two in common with a similar set;
-    _first tells which can be the first.
-    """
+    """Signatures that sets share, of those that can be the first in common with a similar set."""
     bands = reps.select("_rep", "n_shingles", F.posexplode("_signatures").alias("_band", "_all"))
     # A similar set lacks at most a quarter of the shingles; it differs in at most a third as many, each in one part.
     least = (F.when(_up_to(SMALL), F.col("n_shingles") - F.expr("n_shingles div 4"))
              .when(_up_to(MEDIUM), F.greatest(F.size("_all") - F.expr("n_shingles div 3"), F.lit(1))).otherwise(COMMON_PARTS))
-    marks = bands.select("_rep", "n_shingles", "_band", least.alias("_least"), F.explode("_all").alias("_signature"))
+    marks = bands.select("_rep", "_band", least.alias("_least"), F.explode("_all").alias("_signature"))
     shared = marks.withColumn("_company", F.count(F.lit(1)).over(Window.partitionBy("_signature"))).where("_company > 1")
     common = Window.partitionBy("_rep", "_band").orderBy(F.desc("_company"), "_signature")
-    return (shared.withColumn("_later", F.row_number().over(common) - 1).withColumn("_popular", F.sum("_company").over(Window.partitionBy("_rep", "_band")))
-            .where("_later + 2 >= _least").withColumn("_first", F.expr("_later + 1 >= _least")).drop("_least"))
+    return (shared.withColumn("_later", F.row_number().over(common)).withColumn("_popular", F.sum("_company").over(Window.partitionBy("_rep", "_band")))
+            .where("_later >= _least").select("_rep", "_signature", "_popular"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -256,10 +289,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     filled = sets.where(F.col("_set").isNotNull())
     reps = filled.groupBy("_set").agg(F.min(key).alias("_rep"), F.first("n_shingles").alias("n_shingles"), F.first("_signatures").alias("_signatures"),
                                       F.first("_sketch").alias("_sketch"))
-    alike = Window.partitionBy("_signature", "_first")
+    alike = Window.partitionBy("_signature")
     marks = (_ordered(reps).withColumn("_place", F.row_number().over(alike.orderBy(F.desc("_popular"), "_rep")))
-             .withColumn("_company", F.count(F.lit(1)).over(alike)).where("_company > 1 or not _first").drop("_popular").checkpoint())
-    sketches = reps.select("_rep", "n_shingles", "_sketch").join(marks.where("_first").select("_rep"), "_rep", "left_semi").checkpoint()
+             .withColumn("_company", F.count(F.lit(1)).over(alike)).where("_company > 1").drop("_popular").checkpoint())
+    sketches = reps.select("_rep", "n_shingles", "_sketch").join(marks.select("_rep"), "_rep", "left_semi").checkpoint()
     texts = docs.select(F.col(key).alias("_rep"), F.col(text).alias("_text"))
     named = reps.select("_set", "_rep").join(_groups(marks, sketches, texts), "_rep", "left").select("_set", F.coalesce("component", "_rep").alias("component_id"))
     alone = sets.where(F.col("_set").isNull()).select(key, "n_shingles", F.col(key).alias("component_id"))

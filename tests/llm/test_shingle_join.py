@@ -73,6 +73,25 @@ def test_pairs_in_a_crowd_with_a_common_phrase(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in join.similar_groups(docs).collect()} == _expected(texts)
 
 
+def test_copies_that_drifted_apart_are_not_compared_in_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    base, texts = [word() for _ in range(390)], []
+    for copy in range(160):  # half of them differ too much from all others
+        changed = list(base)
+        for at in rng.sample(range(0, 385, 5), rng.randint(1, 5) if copy % 2 else rng.randint(13, 16)):
+            changed[at] = word()
+        texts.append(" ".join(changed))
+        if copy % 20 == 0:  # a few of those have a similar one all the same
+            texts.append(" ".join([*changed[:-1], word()]))
+    compared, apart = [], join._apart
+    monkeypatch.setattr(join, "_apart", lambda *given: compared.append(apart(*given)) or compared[-1])
+    texts = dict(enumerate(texts))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in join.similar_groups(docs).collect()} == _expected(texts)
+    assert sum(pairs.count() for pairs in compared) <= len(texts)
+
+
 def test_sketches_tell_strangers_apart_and_lose_no_similar_pair():
     rng, strangers = np.random.default_rng(1), 0
     for size in (1, 7, 8, 40, 100, 1000, 5000):
