@@ -76,7 +76,7 @@ class WordEncoder:
         while at < len(text):
             end = text.find(" ", at + PART_CHARS) if len(text) > at + PART_CHARS else -1
             end = len(text) if end < 0 else end
-            ids.extend(self.bpe.encode_ordinary(self._marked(text[at:end])))
+            ids += array("I", self.bpe.encode_ordinary(self._marked(text[at:end])))
             at = end
         return ids
 
@@ -95,7 +95,7 @@ class WordEncoder:
                 changes[at + 1], changes[after] = False, True
         visible = kinds != _SPACE
         ends = changes[1:] & visible
-        places = np.arange(len(kinds)) - np.cumsum(~visible) + np.cumsum(ends) - ends
-        marked = np.zeros(int(visible.sum() + ends.sum()), "<u4")
-        marked[places[visible]] = points[visible]
-        return marked.tobytes().decode("utf-32-le")
+        # Each character and the zero that may follow it, of which only those that belong into the text are taken.
+        pairs, taken = np.zeros((len(kinds), 2), "<u4"), np.empty((len(kinds), 2), bool)
+        pairs[:, 0], taken[:, 0], taken[:, 1] = points, visible, ends
+        return pairs[taken].tobytes().decode("utf-32-le")
