@@ -19,7 +19,7 @@ more than a passage in common are never compared.
 Equal sets are joined first and stand as one. Where few sets share a signature,
 all that are apart are compared. Where many do, each is first compared with the
 set that has the most company there; sets outside its group go on to the next,
-until a round links nothing. What is then still apart there is dealt out by its
+until a round links few. What is then still apart there is dealt out by its
 rarest shingles that other groups hold too. Only pairs meet that have enough
 such shingles left, so copies that drifted too far apart are not compared.
 
@@ -169,14 +169,18 @@ def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return fitting.mapInArrow(run, T.StructType([pairs.schema["one"], pairs.schema["other"]]))
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame, few: bool) -> DataFrame:
+    """``rows`` with the texts of their sets. Where they are few, all tasks that read texts know them, and no other text is moved."""
+    return texts.join(F.broadcast(rows) if few else rows, "_rep")
+
+
 def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The similar ones of some (one, other) pairs."""
     close = _close(pairs.distinct(), sketches).checkpoint()
-    ends = close.select(F.explode(F.array("one", "other")).alias("_rep")).distinct()
-    texts = texts.join(F.broadcast(ends) if close.count() <= NAMED // 2 else ends, "_rep", "left_semi")
-    paired = (close.join(texts.select(F.col("_rep").alias("one"), F.col("_text").alias("_one")), "one")
-              .join(texts.select(F.col("_rep").alias("other"), F.col("_text").alias("_other")), "other"))
-    return _similar(paired.select("one", "other", "_one", "_other")).checkpoint()
+    few = close.count() <= NAMED // 2
+    ones = _with_texts(close.withColumnRenamed("one", "_rep"), texts, few).select(F.col("_rep").alias("one"), "other", F.col("_text").alias("_one"))
+    others = _with_texts(close.select(F.col("other").alias("_rep")).distinct(), texts, few).select(F.col("_rep").alias("other"), F.col("_text").alias("_other"))
+    return _similar(ones.join(others, "other").select("one", "other", "_one", "_other")).checkpoint()
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -191,7 +195,7 @@ def _up_to(size: int) -> Column:
 
 def _shingle_rows(crowd: DataFrame, texts: DataFrame) -> DataFrame:
     """(_rep, _group, _size, _item): every shingle of the sets in ``crowd``."""
-    rows = crowd.join(texts, "_rep").select("_rep", "_group", "_text")
+    rows = _with_texts(crowd, texts, crowd.count() <= NAMED).select("_rep", "_group", "_text")
     schema = T.StructType([rows.schema["_rep"], rows.schema["_group"], T.StructField("_size", T.LongType()), T.StructField("_item", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +224,7 @@ def _apart(marks: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     placed = marks.where(F.col("_company") > FEW).join(groups, "_rep", "left")
     placed = placed.select("_signature", "_rep", F.coalesce("component", "_rep").alias("_group"))
     mixed_ones = placed.groupBy("_signature").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most")).where("_least <> _most")
-    crowd = placed.join(mixed_ones.select("_signature"), "_signature", "left_semi").select("_rep", "_group").distinct()
+    crowd = placed.join(mixed_ones.select("_signature"), "_signature", "left_semi").select("_rep", "_group").distinct().checkpoint()
     held = _shingle_rows(crowd, texts).checkpoint()
     shared = (held.groupBy("_item").agg(F.count(F.lit(1)).alias("_holders"), F.min("_group").alias("_least"), F.max("_group").alias("_most"))
               .where("_least <> _most").select("_item", "_holders"))
@@ -246,10 +250,11 @@ def _groups(marks: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
 
     In round n, the n-th set of each signature is compared with the later ones
     outside its group. From the second round on, signatures of a few sets
-    compare all that are still apart. After a round without links, so do the
-    others, by single shingles.
+    compare all that are still apart. After a round with few links, so do the
+    others, by single shingles. Few means that all pairs among so many sets
+    are no more than the links before.
     """
-    links, groups, place = None, None, 1
+    links, groups, place, before = None, None, 1, 0
     while True:
         placed = marks.where(F.col("_place") >= place)
         if groups is not None:
@@ -260,9 +265,10 @@ def _groups(marks: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
         hubs = placed.where(turn).select("_signature", F.col("_rep").alias("other"), F.col("_group").alias("_theirs"), F.col("_place").alias("_before"))
         rest = placed.join(hubs, "_signature").where("_place > _before and _group <> _theirs")
         found = _linked(rest.select(F.col("_rep").alias("one"), "other"), sketches, texts)
-        if place > 1 and found.isEmpty():
+        links, place, new = found if links is None else links.unionByName(found), place + 1, found.count()
+        if place > 2 and new * new <= before:
             return _components(links.unionByName(_linked(_apart(marks, groups, texts), sketches, texts)))
-        links, place = found if links is None else links.unionByName(found), place + 1
+        before += new
         groups = _components(links)
 
 

@@ -37,13 +37,11 @@ def components(links: DataFrame, node: str = "node", edge: str = "edge") -> Data
 
 def _round(inc: DataFrame, labels: DataFrame) -> tuple[DataFrame, bool]:
     """Labels after one round of hooking and jumping, and whether any changed."""
-    edge_labels = inc.join(labels, "_n").groupBy("_e").agg(F.min("_l").alias("_el"))
-    least = inc.join(edge_labels, "_e").groupBy("_n").agg(F.min("_el").alias("_least"))
-    met = labels.join(least, "_n")
-    offers = (met.select("_n", F.least("_l", "_least").alias("_offer"), F.col("_l").alias("_old"))
-              .unionByName(met.where(F.col("_least") < F.col("_l"))
-                           .select(F.col("_l").alias("_n"), F.col("_least").alias("_offer"),
-                                   F.lit(None).cast(labels.schema["_l"].dataType).alias("_old"))))
+    labelled = inc.join(labels, "_n")
+    edge_labels = labelled.groupBy("_e").agg(F.min("_l").alias("_el"))
+    own = F.struct("_n", F.least("_l", "_el").alias("_offer"), F.col("_l").alias("_old"))
+    handed = F.struct(F.col("_l").alias("_n"), F.col("_el").alias("_offer"), F.lit(None).cast(labels.schema["_l"].dataType).alias("_old"))
+    offers = labelled.join(edge_labels, "_e").select(F.inline(F.when(F.col("_el") < F.col("_l"), F.array(own, handed)).otherwise(F.array(own))))
     hooked = offers.groupBy("_n").agg(F.min("_offer").alias("_l"), F.max("_old").alias("_old"))
     # Labels are nodes of the same component and only decrease, so taking the
     # label's label keeps the fixed point. A popular label is a skewed join key;
