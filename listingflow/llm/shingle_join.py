@@ -42,6 +42,7 @@ from pyspark.sql.window import Window
 
 from listingflow.llm.rolling_hash import mixed, prefixes, stretches
 from listingflow.operators.graph import components
+from listingflow.plans.storage import settled
 
 WORDS = 5
 SMALL = 64
@@ -174,13 +175,13 @@ def _with_texts(rows: DataFrame, texts: DataFrame, few: bool) -> DataFrame:
     return texts.join(F.broadcast(rows) if few else rows, "_rep")
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The similar ones of some (one, other) pairs."""
-    close = _close(pairs.distinct(), sketches).checkpoint()
-    few = close.count() <= NAMED // 2
+def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
+    """The similar ones of some (one, other) pairs, and their number."""
+    close, count = settled(_close(pairs.distinct(), sketches))
+    few = count <= NAMED // 2
     ones = _with_texts(close.withColumnRenamed("one", "_rep"), texts, few).select(F.col("_rep").alias("one"), "other", F.col("_text").alias("_one"))
     others = _with_texts(close.select(F.col("other").alias("_rep")).distinct(), texts, few).select(F.col("_rep").alias("other"), F.col("_text").alias("_other"))
-    return _similar(ones.join(others, "other").select("one", "other", "_one", "_other")).checkpoint()
+    return settled(_similar(ones.join(others, "other").select("one", "other", "_one", "_other")))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -193,9 +194,9 @@ def _up_to(size: int) -> Column:
     return F.col("n_shingles") <= F.when(F.col("_band") == 0, size).otherwise(size // 2)
 
 
-def _shingle_rows(crowd: DataFrame, texts: DataFrame) -> DataFrame:
+def _shingle_rows(crowd: DataFrame, texts: DataFrame, few: bool) -> DataFrame:
     """(_rep, _group, _size, _item): every shingle of the sets in ``crowd``."""
-    rows = _with_texts(crowd, texts, crowd.count() <= NAMED).select("_rep", "_group", "_text")
+    rows = _with_texts(crowd, texts, few).select("_rep", "_group", "_text")
     schema = T.StructType([rows.schema["_rep"], rows.schema["_group"], T.StructField("_size", T.LongType()), T.StructField("_item", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,15 +225,15 @@ def _apart(marks: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     placed = marks.where(F.col("_company") > FEW).join(groups, "_rep", "left")
     placed = placed.select("_signature", "_rep", F.coalesce("component", "_rep").alias("_group"))
     mixed_ones = placed.groupBy("_signature").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most")).where("_least <> _most")
-    crowd = placed.join(mixed_ones.select("_signature"), "_signature", "left_semi").select("_rep", "_group").distinct().checkpoint()
-    held = _shingle_rows(crowd, texts).checkpoint()
+    crowd, count = settled(placed.join(mixed_ones.select("_signature"), "_signature", "left_semi").select("_rep", "_group").distinct())
+    held, _ = settled(_shingle_rows(crowd, texts, count <= NAMED))
     shared = (held.groupBy("_item").agg(F.count(F.lit(1)).alias("_holders"), F.min("_group").alias("_least"), F.max("_group").alias("_most"))
               .where("_least <> _most").select("_item", "_holders"))
     common = Window.partitionBy("_rep").orderBy(F.desc("_holders"), "_item")
     left = held.join(shared, "_item").withColumn("_left", F.row_number().over(common)).where("4 * _left >= 3 * _size")
     # Sizes that a similar set with this first common shingle can have.
     fitting = F.sequence(_size_class(F.expr("(3 * _size + 3) div 4")), _size_class(F.expr("least(4 * _size div 3, (7 * _left - 3 * _size) div 3)")))
-    offers = left.select("_item", "_rep", "_group", "_size", "_left", _size_class(F.col("_size")).alias("_own"), F.explode(fitting).alias("_their")).checkpoint()
+    offers, _ = settled(left.select("_item", "_rep", "_group", "_size", "_left", _size_class(F.col("_size")).alias("_own"), F.explode(fitting).alias("_their")))
     met = offers.groupBy("_item", F.col("_own").alias("_their"), F.col("_their").alias("_own")).agg(
         F.min("_group").alias("_least"), F.max("_group").alias("_most"), F.min("_size").alias("_smallest"), F.max(F.expr("7 * _left - 3 * _size")).alias("_room"))
     offers = (offers.join(met, ["_item", "_own", "_their"])
@@ -264,10 +265,10 @@ def _groups(marks: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
         turn = turn | (F.col("_company") <= FEW) if place == 2 else turn
         hubs = placed.where(turn).select("_signature", F.col("_rep").alias("other"), F.col("_group").alias("_theirs"), F.col("_place").alias("_before"))
         rest = placed.join(hubs, "_signature").where("_place > _before and _group <> _theirs")
-        found = _linked(rest.select(F.col("_rep").alias("one"), "other"), sketches, texts)
-        links, place, new = found if links is None else links.unionByName(found), place + 1, found.count()
+        found, new = _linked(rest.select(F.col("_rep").alias("one"), "other"), sketches, texts)
+        links, place = found if links is None else links.unionByName(found), place + 1
         if place > 2 and new * new <= before:
-            return _components(links.unionByName(_linked(_apart(marks, groups, texts), sketches, texts)))
+            return _components(links.unionByName(_linked(_apart(marks, groups, texts), sketches, texts)[0]))
         before += new
         groups = _components(links)
 
@@ -291,14 +292,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``key`` should differ from row to row. Null and empty texts have no
     shingles and are linked with nothing; other columns are ignored.
     """
-    sets = shingle_sets(docs, key, text).checkpoint()
+    sets, _ = settled(shingle_sets(docs, key, text))
     filled = sets.where(F.col("_set").isNotNull())
     reps = filled.groupBy("_set").agg(F.min(key).alias("_rep"), F.first("n_shingles").alias("n_shingles"), F.first("_signatures").alias("_signatures"),
                                       F.first("_sketch").alias("_sketch"))
     alike = Window.partitionBy("_signature")
-    marks = (_ordered(reps).withColumn("_place", F.row_number().over(alike.orderBy(F.desc("_popular"), "_rep")))
-             .withColumn("_company", F.count(F.lit(1)).over(alike)).where("_company > 1").drop("_popular").checkpoint())
-    sketches = reps.select("_rep", "n_shingles", "_sketch").join(marks.select("_rep"), "_rep", "left_semi").checkpoint()
+    marks, _ = settled(_ordered(reps).withColumn("_place", F.row_number().over(alike.orderBy(F.desc("_popular"), "_rep")))
+                       .withColumn("_company", F.count(F.lit(1)).over(alike)).where("_company > 1").drop("_popular"))
+    sketches, _ = settled(reps.select("_rep", "n_shingles", "_sketch").join(marks.select("_rep"), "_rep", "left_semi"))
     texts = docs.select(F.col(key).alias("_rep"), F.col(text).alias("_text"))
     named = reps.select("_set", "_rep").join(_groups(marks, sketches, texts), "_rep", "left").select("_set", F.coalesce("component", "_rep").alias("component_id"))
     alone = sets.where(F.col("_set").isNull()).select(key, "n_shingles", F.col(key).alias("component_id"))

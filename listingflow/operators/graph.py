@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingflow.plans.storage import require_checkpoint_dir
+from listingflow.plans.storage import require_checkpoint_dir, settled
 
 
 def components(links: DataFrame, node: str = "node", edge: str = "edge") -> DataFrame:
@@ -27,7 +27,7 @@ def components(links: DataFrame, node: str = "node", edge: str = "edge") -> Data
     """
     require_checkpoint_dir(links.sparkSession)
     inc = links.select(F.col(node).alias("_n"), F.col(edge).alias("_e")).distinct()
-    inc = inc.checkpoint(eager=True)
+    inc, _ = settled(inc)
     labels = inc.select("_n").distinct().withColumn("_l", F.col("_n"))
     changed = True
     while changed:
@@ -47,10 +47,9 @@ def _round(inc: DataFrame, labels: DataFrame) -> tuple[DataFrame, bool]:
     # label's label keeps the fixed point. A popular label is a skewed join key;
     # the other side holds one row per label, and the adaptive planner splits it.
     parents = hooked.select(F.col("_n").alias("_l"), F.col("_l").alias("_above"))
-    new = (hooked.join(parents, "_l", "left")
-           .select("_n", F.least("_l", F.coalesce("_above", "_l")).alias("_l"), "_old")
-           .checkpoint(eager=True))
-    return new.select("_n", "_l"), not new.where(F.col("_l") < F.col("_old")).isEmpty()
+    new = hooked.join(parents, "_l", "left").select("_n", F.least("_l", F.coalesce("_above", "_l")).alias("_l"), "_old")
+    new, changed = settled(new, F.col("_l") < F.col("_old"))
+    return new.select("_n", "_l"), changed > 0
 
 
 def merged_duplicate_groups(distinct_members: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Groups against comparing all pairs, on built copies at many similarities and on whole tables."""
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -107,5 +108,18 @@ def test_sketches_tell_strangers_apart_and_lose_no_similar_pair():
     assert strangers == 0
 
 
+def test_shuffles_of_past_rounds_leave_the_disk(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = files()
+    docs = spark.createDataFrame(list(_texts().items()), "doc_id long, text string")
+    groups = join.similar_groups(docs)
+    deadline = time.monotonic() + 20
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not files() - before
+    assert groups.count() == docs.count()
+
+
 def test_empty_table(spark):
     assert join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
