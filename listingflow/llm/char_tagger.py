@@ -21,7 +21,7 @@ def char_codes(text: str) -> np.ndarray:
     """ASCII characters as they are, other letters and other characters as one class each."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     beyond = np.where(points >= 0xC0, LETTER, OTHER)
-    return np.where(points < 128, points, beyond).astype(np.int64)
+    return np.where(points < 128, points, beyond).astype(np.uint8)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -136,40 +136,46 @@ def decode(params: Params, codes: np.ndarray) -> np.ndarray:
     return tags
 
 
-def windows(codes: np.ndarray, triggers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and padded codes of the overlapping windows that hold a trigger character."""
-    starts = np.arange(-STRIDE // 2, max(len(codes) - STRIDE // 2, 1), STRIDE)
-    counted = np.concatenate([[0], np.cumsum(triggers)])
-    holds = counted[np.clip(starts + WINDOW, 0, len(codes))] > counted[np.clip(starts, 0, len(codes))]
-    starts = starts[holds]
-    at = starts[:, None] + np.arange(WINDOW)
-    inside = (at >= 0) & (at < len(codes))
-    return starts, np.where(inside, codes[np.clip(at, 0, len(codes) - 1)], PAD)
+def window_starts(triggers: np.ndarray) -> np.ndarray:
+    """Starts of the overlapping windows that hold a trigger character."""
+    starts = np.arange(-STRIDE // 2, max(len(triggers) - STRIDE // 2, 1), STRIDE)
+    places = np.flatnonzero(triggers)
+    return starts[np.searchsorted(places, starts + WINDOW) > np.searchsorted(places, starts)]
+
+
+def windows(coded: Sequence[np.ndarray], owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Padded codes of the windows that begin at ``starts`` in the texts ``owners``."""
+    cut = np.full((len(starts), WINDOW), PAD, np.uint8)
+    for row, text, start in zip(cut, owners, starts):
+        inside = coded[text][max(start, 0):start + WINDOW]
+        row[max(-start, 0):][:len(inside)] = inside
+    return cut
 
 
 def spans(texts: Sequence[str], params: Params, triggers: str, rows: int = 4096) -> list[list[tuple[int, int, int]]]:
     """(start, end, tag) spans of every text.
 
     A span without any character of ``triggers`` is not valid, so windows that
-    hold none cannot add a span and are not decoded.
+    hold none cannot add a span and are not decoded. The others are cut out
+    ``rows`` at a time, since together they take many times the texts' memory.
     """
     is_trigger = np.zeros(PAD + 1, bool)
     is_trigger[[ord(c) for c in triggers]] = True
     coded = [char_codes(t) for t in texts]
-    cut = [windows(c, is_trigger[c]) if len(c) else (np.empty(0, int), np.empty((0, WINDOW), int)) for c in coded]
+    cut = [window_starts(is_trigger[c]) for c in coded]
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    owner = np.repeat(np.arange(len(texts)), [len(s) for s, _ in cut])
+    owner = np.repeat(np.arange(len(texts)), [len(s) for s in cut])
     if not len(owner):
         return found
-    every = np.concatenate([c for _, c in cut])
-    tags = np.concatenate([decode(params, every[i:i + rows]) for i in range(0, len(every), rows)])
+    every = np.concatenate(cut)
     # The middle half of each window is deeper in it than in any neighbour.
     middle = slice((WINDOW - STRIDE) // 2, (WINDOW + STRIDE) // 2)
+    tags = np.concatenate([decode(params, windows(coded, owner[i:i + rows], every[i:i + rows]))[:, middle] for i in range(0, len(every), rows)])
     for text in np.unique(owner):
-        starts, own = cut[text][0], tags[owner == text]
+        starts, own = cut[text], tags[owner == text]
         whole = np.zeros(len(coded[text]) + WINDOW * 2, np.int8)
         for start, row in zip(starts, own):
-            whole[WINDOW + start + middle.start:WINDOW + start + middle.stop] = row[middle]
+            whole[WINDOW + start + middle.start:WINDOW + start + middle.stop] = row
         whole = np.concatenate([[0], whole[WINDOW:WINDOW + len(coded[text])], [0]])
         edges = np.flatnonzero(np.diff(whole))
         for a, b in zip(edges, edges[1:]):

@@ -1,6 +1,7 @@
 """Exact formats against plain patterns, the tagger on held-out examples, and masking."""
 
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -47,3 +48,13 @@ def test_tagger_learns_and_spans_survive_any_window_position(spark):
     masked = {r.doc_id: r.text for r in pd_.mask(docs, params).collect()}
     assert masked[1] is None and masked[0] == "" and "407" not in masked[5] and "<PHONE>" in masked[5]
     assert pd_.find(docs.where("false"), params).count() == 0
+
+
+def test_memory_stays_near_the_size_of_long_texts(monkeypatch):
+    monkeypatch.setattr(char_tagger, "decode", lambda params, codes: np.zeros(codes.shape, np.int8))
+    texts = ["room 12 " * 25_000] * 20
+    tracemalloc.start()
+    char_tagger.spans(texts, {}, pd_.TRIGGERS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * sum(map(len, texts))
